@@ -67,13 +67,16 @@ def rating_history(ratings: DataFrame, events: DataFrame) -> DataFrame:
     return stored.unionByName(streamed)
 
 
-RECENCY_ORDER = [F.col("timestamp").desc(), F.col("src"), F.col("kafka_partition").desc(),
-                 F.col("kafka_offset").desc(), F.col("mid"), F.col("score")]
+def recency_order() -> list[F.Column]:
+    """Newest first; at equal timestamps events before stored rows, events by
+    partition and offset descending, stored rows by mid, then score."""
+    return [F.col("timestamp").desc(), F.col("src"), F.col("kafka_partition").desc(),
+            F.col("kafka_offset").desc(), F.col("mid"), F.col("score")]
 
 
 def recent_ratings(history: DataFrame, k: int = RECENT_K) -> DataFrame:
     """Each user's ``k`` newest history rows: ``(uid, rank, mid, score, timestamp)``."""
-    ranked = rank_within(history, ["uid"], RECENCY_ORDER, k)
+    ranked = rank_within(history, ["uid"], recency_order(), k)
     return ranked.select("uid", F.col("rank").cast("int"), "mid", "score", "timestamp")
 
 

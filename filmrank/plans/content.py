@@ -61,3 +61,19 @@ def content_recs_job(spark: SparkSession, folder: str, store: str | None = None)
     edges = spark.read.parquet(edges_location)
     write_clustered(neighbour_lists(edges), table_path(store, "content_movie_recs"), ["mid"])
     return edges.select("mid", "sim_mid", "sim")
+
+
+# Reference SQL (DuckDB, views named as the stored tables) stating what the
+# queries above return.  Bucket hashing has no DuckDB counterpart, so the
+# TF-IDF queries are checked against a direct computation instead.
+GENRE_TEXT_SQL = "SELECT mid, name, replace(genres, '|', ' ') AS genres FROM movie_catalog"
+_SEP = "[ \\t\\n\\r\\x0B\\f]"
+TOKENIZE_GENRES_SQL = f"""
+WITH t AS (SELECT mid, lower(replace(genres, '|', ' ')) AS txt FROM movie_catalog WHERE genres IS NOT NULL),
+toks AS (
+  SELECT mid, CASE WHEN txt = '' THEN ['']
+                   WHEN regexp_replace(txt, '{_SEP}+$', '') = '' THEN []::VARCHAR[]
+                   ELSE regexp_split_to_array(regexp_replace(txt, '{_SEP}+$', ''), '{_SEP}') END AS a
+  FROM t)
+SELECT mid, CAST(pos AS INT) AS pos, a[pos] AS token
+FROM (SELECT mid, a, unnest(range(1, len(a) + 1)) AS pos FROM toks)"""

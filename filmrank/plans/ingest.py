@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from filmrank import schemas
+from filmrank.plans import sql_text
 from filmrank.operators.tags import movie_tags, search_documents as build_documents
 from filmrank.session import table_path, work_dir
 from filmrank.sources import uploads
@@ -107,3 +108,87 @@ def load_job(spark: SparkSession, folder: str, store: str | None = None) -> Data
     location = table_path(store, "movie_documents")
     write_documents(docs, location, "mid")
     return read_documents(spark, location, DOCUMENT_SCHEMA)
+
+
+# Reference SQL (DuckDB, views named as the stored tables) stating what the
+# queries above return.
+_KIND = "regexp_extract(file_name, '([^/\\\\]*)$', 1)"
+_MOVIE_FIELDS = f"""
+SELECT file_name, line_no, line, len(p) AS n, {sql_text.integer(sql_text.field('p', 1))} AS mid,
+       {', '.join(f"{sql_text.field('p', i + 2)} AS {c}" for i, c in enumerate(schemas.MOVIE_TEXT_COLUMNS))}
+FROM (SELECT *, string_split(line, '^') AS p FROM upload_lines WHERE {_KIND} = 'movies.csv')"""
+_RATING_FIELDS = f"""
+SELECT file_name, line_no, line, len(p) AS n, {sql_text.integer(sql_text.field('p', 1))} AS uid,
+       {sql_text.integer(sql_text.field('p', 2))} AS mid, {sql_text.decimal(sql_text.field('p', 3))} AS score,
+       {sql_text.integer(sql_text.field('p', 4))} AS "timestamp"
+FROM (SELECT *, string_split(line, ',') AS p FROM upload_lines WHERE {_KIND} = 'ratings.csv')"""
+_TAG_FIELDS = f"""
+SELECT file_name, line_no, line, len(p) AS n, {sql_text.integer(sql_text.field('p', 1))} AS uid,
+       {sql_text.integer(sql_text.field('p', 2))} AS mid, {sql_text.field('p', 3)} AS tag,
+       {sql_text.integer(sql_text.field('p', 4))} AS "timestamp"
+FROM (SELECT *, string_split(line, ',') AS p FROM upload_lines WHERE {_KIND} = 'tags.csv')"""
+_MOVIE_REASON = """CASE WHEN line IS NULL THEN 'null line' WHEN n < 10 THEN 'fewer than 10 fields'
+  WHEN mid IS NULL THEN 'mid is not an integer' END"""
+_RATING_REASON = """CASE WHEN line IS NULL THEN 'null line' WHEN n < 4 THEN 'fewer than 4 fields'
+  WHEN uid IS NULL THEN 'uid is not an integer' WHEN mid IS NULL THEN 'mid is not an integer'
+  WHEN score IS NULL THEN 'score is not a decimal number'
+  WHEN "timestamp" IS NULL THEN 'timestamp is not an integer' END"""
+_TAG_REASON = """CASE WHEN line IS NULL THEN 'null line' WHEN n < 4 THEN 'fewer than 4 fields'
+  WHEN uid IS NULL THEN 'uid is not an integer' WHEN mid IS NULL THEN 'mid is not an integer'
+  WHEN "timestamp" IS NULL THEN 'timestamp is not an integer' END"""
+
+PARSE_MOVIE_LINES_SQL = (f"SELECT file_name, line_no, mid, {', '.join(schemas.MOVIE_TEXT_COLUMNS)} "
+                         f"FROM ({_MOVIE_FIELDS}) WHERE ({_MOVIE_REASON}) IS NULL")
+PARSE_RATING_LINES_SQL = (f'SELECT file_name, line_no, uid, mid, score, "timestamp" '
+                          f"FROM ({_RATING_FIELDS}) WHERE ({_RATING_REASON}) IS NULL")
+PARSE_TAG_LINES_SQL = (f'SELECT file_name, line_no, uid, mid, tag, "timestamp" '
+                       f"FROM ({_TAG_FIELDS}) WHERE ({_TAG_REASON}) IS NULL")
+MALFORMED_LINES_SQL = f"""
+SELECT * FROM (
+  SELECT file_name, line_no, line, {_MOVIE_REASON} AS reason FROM ({_MOVIE_FIELDS})
+  UNION ALL SELECT file_name, line_no, line, {_RATING_REASON} AS reason FROM ({_RATING_FIELDS})
+  UNION ALL SELECT file_name, line_no, line, {_TAG_REASON} AS reason FROM ({_TAG_FIELDS})
+) WHERE reason IS NOT NULL
+UNION ALL
+SELECT file_name, line_no, line, 'unknown file kind' AS reason FROM upload_lines
+WHERE {_KIND} NOT IN ('movies.csv', 'ratings.csv', 'tags.csv') OR file_name IS NULL"""
+
+PARSE_RATING_MESSAGES_SQL = f"""
+WITH {sql_text.MESSAGES_CTE}
+SELECT kafka_partition, kafka_offset, uid, mid, score, "timestamp", to_timestamp("timestamp") AS event_time
+FROM events"""
+MALFORMED_MESSAGES_SQL = f"""
+WITH {sql_text.MESSAGES_CTE}
+SELECT kafka_partition, kafka_offset, msg_value, kafka_timestamp FROM msg_fields
+WHERE NOT (msg_value IS NOT NULL AND n >= 4 AND uid IS NOT NULL AND mid IS NOT NULL
+           AND score IS NOT NULL AND "timestamp" IS NOT NULL)"""
+
+RECENT_RATINGS_FROM_LISTS_SQL = f"""
+WITH items AS (
+  SELECT CAST(regexp_extract(list_key, '^uid:([0-9]+)$', 1) AS BIGINT) AS uid,
+         CAST(pos AS INT) AS pos, items[pos] AS item
+  FROM (SELECT list_key, items, unnest(range(1, least(len(items), 20) + 1)) AS pos FROM recent_lists
+        WHERE regexp_full_match(list_key, 'uid:[0-9]+') AND items IS NOT NULL)
+), parts AS (
+  SELECT uid, pos, CASE WHEN strpos(item, ':') > 0 THEN {sql_text.trim("split_part(item, ':', 1)")} END AS m,
+         CASE WHEN strpos(item, ':') > 0 THEN {sql_text.trim("substr(item, strpos(item, ':') + 1)")} END AS s
+  FROM items
+)
+SELECT uid, pos, {sql_text.integer('m')} AS mid, {sql_text.decimal('s')} AS score FROM parts
+WHERE {sql_text.integer('m')} IS NOT NULL AND {sql_text.decimal('s')} IS NOT NULL"""
+
+MOVIE_TAG_LISTS_SQL = f"""
+SELECT mid, string_agg(tag, '|' ORDER BY tag) AS tags FROM (
+  SELECT DISTINCT mid, {sql_text.trim('tag')} AS tag FROM user_tags WHERE tag IS NOT NULL
+) WHERE tag <> '' GROUP BY mid"""
+SEARCH_DOCUMENTS_SQL = f"""
+SELECT c.mid, c.name, c.descri, c.timelong, c.issue, c.shoot, c.language, c.genres, c.actors, c.directors, t.tags
+FROM movie_catalog c LEFT JOIN ({MOVIE_TAG_LISTS_SQL}) t ON t.mid = c.mid"""
+RATINGS_CLUSTERED_BY_USER_SQL = 'SELECT uid, mid, score, "timestamp" FROM movie_ratings'
+LOAD_JOB_SQL = f"""
+WITH movies AS ({PARSE_MOVIE_LINES_SQL}),
+tags AS ({PARSE_TAG_LINES_SQL}),
+lists AS (SELECT mid, string_agg(tag, '|' ORDER BY tag) AS tags FROM (SELECT DISTINCT mid, tag FROM tags)
+          WHERE tag <> '' GROUP BY mid)
+SELECT m.mid, m.name, m.descri, m.timelong, m.issue, m.shoot, m.language, m.genres, m.actors, m.directors, l.tags
+FROM movies m LEFT JOIN lists l ON l.mid = m.mid"""

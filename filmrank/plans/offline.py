@@ -9,6 +9,7 @@ from pyspark.storagelevel import StorageLevel
 from filmrank.operators import collaborative as cf
 from filmrank.operators import similarity as sim
 from filmrank.operators.ranking import flatten_recs, nest_recs
+from filmrank.plans import sql_text
 from filmrank.session import table_path, work_dir
 from filmrank.sources.tables import load, write_clustered, write_table
 
@@ -142,3 +143,39 @@ def als_tuning_job(spark: SparkSession, folder: str, ranks=(20, 50, 100), regs=(
     train = tagged.where(F.col("split") == "train").drop("split")
     test = tagged.where(F.col("split") == "test").drop("split")
     return cf.tune_als(train, test, ranks, regs, max_iter)
+
+
+# Reference SQL (DuckDB, views named as the stored tables) stating what the
+# queries above return.
+PREDICT_RATINGS_SQL = """
+SELECT p.uid, p.mid, list_dot_product(u.features, m.features) AS prediction
+FROM (SELECT DISTINCT uid, mid FROM movie_ratings) p
+JOIN user_factors u ON u.uid = p.uid JOIN movie_factors m ON m.mid = p.mid"""
+PREDICTION_JOIN_SQL = """
+SELECT r.uid, r.mid, r.score, list_dot_product(u.features, m.features) AS prediction
+FROM movie_ratings r JOIN user_factors u ON u.uid = r.uid JOIN movie_factors m ON m.mid = r.mid"""
+FACTOR_RMSE_SQL = f"SELECT count(*) AS n, sqrt(avg((score - prediction) ^ 2)) AS rmse FROM ({PREDICTION_JOIN_SQL})"
+USER_MOVIE_PAIRS_SQL = """
+SELECT u.uid, m.mid FROM (SELECT DISTINCT uid FROM movie_ratings) u
+CROSS JOIN (SELECT DISTINCT mid FROM movie_ratings) m"""
+_SCORES = """
+SELECT u.uid, m.mid, list_dot_product(u.features, m.features) AS score
+FROM (SELECT * FROM user_factors WHERE uid IN (SELECT uid FROM movie_ratings)) u
+CROSS JOIN (SELECT * FROM movie_factors WHERE mid IN (SELECT mid FROM movie_ratings)) m"""
+USER_RECS_SQL = f"""
+SELECT uid, rank, mid, score FROM (
+  SELECT uid, mid, score, CAST(row_number() OVER (PARTITION BY uid ORDER BY score DESC, mid) AS INT) AS rank
+  FROM ({_SCORES}) WHERE score > 0) WHERE rank <= 20"""
+USER_RECS_LISTS_SQL = sql_text.nested(f"({USER_RECS_SQL})", "uid")
+MOVIE_PAIRS_SQL = "SELECT a.mid, b.mid AS sim_mid FROM movie_factors a JOIN movie_factors b ON a.mid <> b.mid"
+ITEM_SIMILARITIES_SQL = """
+SELECT mid, sim_mid, sim FROM (
+  SELECT a.mid, b.mid AS sim_mid,
+         list_dot_product(a.features, b.features)
+           / (sqrt(list_dot_product(a.features, a.features)) * sqrt(list_dot_product(b.features, b.features))) AS sim
+  FROM movie_factors a JOIN movie_factors b ON a.mid <> b.mid
+  WHERE list_dot_product(a.features, a.features) > 0 AND list_dot_product(b.features, b.features) > 0
+) WHERE sim > 0.6"""
+MOVIE_NEIGHBOUR_LISTS_SQL = f"""
+SELECT mid, list(struct_pack(mid := CAST(sim_mid AS BIGINT), score := sim) ORDER BY sim DESC, sim_mid) AS recs
+FROM ({ITEM_SIMILARITIES_SQL}) GROUP BY mid"""

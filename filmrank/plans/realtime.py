@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmrank.operators import realtime as rt
-from filmrank.operators import statistics as st
+from filmrank.plans import sql_text
 from filmrank.sources.messages import parse_rating_events
 from filmrank.sources.tables import load
 
@@ -94,3 +94,28 @@ def live_average_scores(spark: SparkSession, folder: str) -> DataFrame:
     scores = _ratings(spark, folder).select("mid", "score").unionByName(
         _events(spark, folder).select("mid", "score"))
     return scores.groupBy("mid").agg(F.count(F.lit(1)).alias("n"), F.avg("score").alias("avg"))
+
+
+# Reference SQL (DuckDB, views named as the stored tables) stating what the
+# queries above return.
+_RT = "WITH " + sql_text.REALTIME_CTE + "\n"
+SIMILARITY_EDGES_SQL = """
+SELECT mid, CAST(pos AS INT) AS pos, recs[pos].mid AS sim_mid, recs[pos].score AS sim
+FROM (SELECT mid, recs, unnest(range(1, len(recs) + 1)) AS pos FROM movie_neighbours WHERE recs IS NOT NULL)"""
+STRONG_SIMILARITY_EDGES_SQL = ("WITH " + sql_text.EDGES_CTE +
+                               "\nSELECT mid, sim_mid, sim FROM edges WHERE sim > 0.7 AND NOT isnan(sim)")
+LATEST_USER_EVENTS_SQL = _RT + 'SELECT uid, mid, score, "timestamp", kafka_partition, kafka_offset FROM latest'
+RECENT_RATINGS_SQL = _RT + 'SELECT uid, CAST(rank AS INT) AS rank, mid, score, "timestamp" FROM recent'
+EVENT_NEIGHBOURS_SQL = _RT + """SELECT v.kafka_partition, v.kafka_offset, v.uid, v.mid, e.sim_mid, e.sim
+FROM events v JOIN edges e ON e.mid = v.mid"""
+UNSEEN_NEIGHBOURS_SQL = _RT + "SELECT uid, sim_mid, sim FROM unseen"
+TOP_CANDIDATES_SQL = _RT + "SELECT uid, CAST(rank AS INT) AS rank, mid, sim FROM candidates"
+CANDIDATE_EVIDENCE_SQL = _RT + """SELECT uid, mid, CAST(recent_rank AS INT) AS recent_rank, rated_mid, score, sim
+FROM evidence"""
+FEEDBACK_COUNTS_SQL = _RT + """SELECT uid, mid, count_if(score > 3) AS pos, count_if(score <= 3) AS neg
+FROM strong GROUP BY uid, mid"""
+PRIORITY_SCORES_SQL = _RT + "SELECT uid, mid, score FROM priority"
+REALTIME_RECS_SQL = _RT + "SELECT uid, rank, mid, score FROM ranked_recs"
+LIVE_AVERAGE_SCORES_SQL = "WITH " + sql_text.MESSAGES_CTE + """
+SELECT mid, count(*) AS n, avg(score) AS avg FROM (
+  SELECT mid, score FROM movie_ratings UNION ALL SELECT mid, score FROM events) GROUP BY mid"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmrank.operators import statistics as st
+from filmrank.plans import sql_text
 from filmrank.operators.ranking import flatten_recs, nest_recs, rank_within
 from filmrank.session import table_path, work_dir
 from filmrank.sources.tables import load, read_table, table_location, write_table
@@ -124,3 +125,38 @@ def statistics_job(spark: SparkSession, folder: str, store: str | None = None,
 def approx_distinct_raters(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct raters per movie (HyperLogLog++, 1% standard error)."""
     return st.approx_distinct_raters(_ratings(spark, folder))
+
+
+# Reference SQL (DuckDB, views named as the stored tables) stating what the
+# queries above return.
+DISTINCT_RATERS_SQL = "SELECT DISTINCT uid FROM movie_ratings"
+DISTINCT_RATED_MOVIES_SQL = "SELECT DISTINCT mid FROM movie_ratings"
+RATING_TRIPLES_SQL = "SELECT uid, mid, score FROM movie_ratings"
+RATING_COUNTS_SQL = "SELECT mid, count(*) AS count FROM movie_ratings GROUP BY mid"
+RATING_MONTHS_SQL = f'SELECT mid, score, {sql_text.year_month("timestamp")} AS yearmonth FROM movie_ratings'
+MONTHLY_RATING_COUNTS_SQL = (f'SELECT {sql_text.year_month("timestamp")} AS yearmonth, mid, count(*) AS count '
+                             f'FROM movie_ratings GROUP BY 1, 2')
+MONTHLY_LEADERBOARD_SQL = f"""
+SELECT yearmonth, mid, count,
+       CAST(row_number() OVER (PARTITION BY yearmonth ORDER BY count DESC, mid) AS INT) AS rank
+FROM ({MONTHLY_RATING_COUNTS_SQL})"""
+SQL_RATING_VIEWS_SQL = MONTHLY_RATING_COUNTS_SQL
+AVERAGE_SCORES_SQL = "SELECT mid, avg(score) AS avg FROM movie_ratings GROUP BY mid"
+SCORE_SUM_COUNT_BY_MOVIE_SQL = "SELECT mid, sum(score) AS score_sum, count(*) AS n FROM movie_ratings GROUP BY mid"
+MOVIES_WITH_SCORES_SQL = f"""
+SELECT c.mid, c.name, c.genres, a.avg FROM movie_catalog c JOIN ({AVERAGE_SCORES_SQL}) a ON a.mid = c.mid"""
+GENRE_LIST_SQL = ("SELECT * FROM (VALUES ('Action'), ('Adventure'), ('Animation'), ('Comedy'), ('Crime'), "
+                  "('Documentary'), ('Drama')) AS g(genre)")
+GENRE_MATCHES_SQL = f"""
+SELECT g.genre, c.mid FROM movie_catalog c JOIN ({GENRE_LIST_SQL}) g
+  ON length(c.genres) > 0 AND contains(lower(c.genres), lower(g.genre))"""
+GENRE_TOP_MOVIES_SQL = f"""
+SELECT genres, rank, mid, score FROM (
+  SELECT g.genre AS genres, m.mid, m.avg AS score,
+         CAST(row_number() OVER (PARTITION BY g.genre ORDER BY m.avg DESC, m.mid) AS INT) AS rank
+  FROM ({MOVIES_WITH_SCORES_SQL}) m JOIN ({GENRE_LIST_SQL}) g
+    ON length(m.genres) > 0 AND contains(lower(m.genres), lower(g.genre))
+) WHERE rank <= 10"""
+STATISTICS_JOB_SQL = GENRE_TOP_MOVIES_SQL
+CATALOG_TYPED_READ_SQL = ("SELECT mid, name, descri, timelong, issue, shoot, language, genres, actors, directors "
+                          "FROM movie_catalog")
