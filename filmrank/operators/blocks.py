@@ -53,7 +53,7 @@ SIMILARITY_SCHEMA = T.StructType([
 
 
 def _similarity_kernel(threshold: float, skip: int = 0):
-    def kernel(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def kernel(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         left_block, right_block = int(key[skip]), int(key[skip + 1])
         if left_block == right_block:
             a = b = pdf
@@ -131,7 +131,7 @@ TOPK_SCHEMA = T.StructType([
 
 
 def _topk_kernel(k: int, min_score: float):
-    def kernel(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def kernel(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         users = pdf[pdf["side"] == 0]
         items = pdf[pdf["side"] == 1]
         if len(users) == 0 or len(items) == 0:

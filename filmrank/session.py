@@ -17,12 +17,19 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# Local sessions run driver and executors in one JVM: give it room.
+LOCAL_CONF = {
+    "spark.driver.memory": "16g",
+}
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "filmrank", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are tuned for."""
     builder = SparkSession.builder.master(master).appName(app_name)
     settings = dict(DEFAULT_CONF)
+    if master.startswith("local"):
+        settings.update(LOCAL_CONF)
     settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf)
     for key, value in settings.items():
