@@ -5,7 +5,7 @@ movie) are split into blocks of at most ``block_rows`` vectors.  Every
 vector is replicated once per partner block, tagged with the ``(left
 block, right block)`` key it takes part in, and Spark shuffles the vectors
 by that key.  Each group then holds two bounded blocks, which one Arrow
-batch carries into NumPy for a matrix product; the kernel applies the
+batch carries into NumPy (list columns are read as one flat buffer) for a matrix product; the kernel applies the
 threshold or a local top-k before emitting, so pairs that do not qualify
 never leave the task.  Shuffled volume is ``n * d * blocks``, and every
 group has the same bounded size, so no key can be hot.
@@ -17,7 +17,7 @@ import math
 import sys
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,10 +39,23 @@ def _block_of(id_col: str, blocks: int):
     return F.pmod(F.xxhash64(F.col(id_col)), F.lit(blocks)).cast("int")
 
 
-def _stack(series: pd.Series) -> np.ndarray:
-    if len(series) == 0:
-        return np.zeros((0, 0))
-    return np.stack([np.asarray(v, dtype=np.float64) for v in series.to_numpy()])
+def _matrix(table: pa.Table, col: str, dtype=np.float64) -> np.ndarray:
+    """A list column of equally long lists as a 2-D array, without per-row work."""
+    arr = table.column(col).combine_chunks()
+    if len(arr) == 0:
+        return np.zeros((0, 0), dtype=dtype)
+    flat = arr.flatten().to_numpy(zero_copy_only=False).astype(dtype, copy=False)
+    return flat.reshape(len(arr), -1)
+
+
+def _bytes(table: pa.Table, col: str) -> np.ndarray:
+    """A binary column of equally long values as a 2-D uint8 array."""
+    values = table.column(col).to_pylist()
+    return np.frombuffer(b"".join(values), dtype=np.uint8).reshape(len(values), -1)
+
+
+def _ids(table: pa.Table, col: str) -> np.ndarray:
+    return table.column(col).to_numpy().astype(np.int64, copy=False)
 
 
 SIMILARITY_SCHEMA = T.StructType([
@@ -52,28 +65,39 @@ SIMILARITY_SCHEMA = T.StructType([
 ])
 
 
-def _similarity_kernel(threshold: float, skip: int = 0):
-    def kernel(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        left_block, right_block = int(key[skip]), int(key[skip + 1])
+def _pairs_table(src: np.ndarray, dst: np.ndarray, sim: np.ndarray) -> pa.Table:
+    return pa.table({"mid": pa.array(src, pa.int64()), "sim_mid": pa.array(dst, pa.int64()),
+                     "sim": pa.array(sim, pa.float64())})
+
+
+def _similarity_kernel(threshold: float, skip: int = 0, match: str | None = None,
+                       signature: str | None = None):
+    def kernel(key: tuple, table: pa.Table) -> pa.Table:
+        left_block, right_block = key[skip].as_py(), key[skip + 1].as_py()
+        blk = table.column("blk").to_numpy()
         if left_block == right_block:
-            a = b = pdf
+            a = b = table
         else:
-            a = pdf[pdf["blk"] == left_block]
-            b = pdf[pdf["blk"] == right_block]
-        if len(a) == 0 or len(b) == 0:
-            return pd.DataFrame({"mid": [], "sim_mid": [], "sim": []}).astype(
-                {"mid": "int64", "sim_mid": "int64", "sim": "float64"})
-        va, vb = _stack(a["unit"]), _stack(b["unit"])
-        ida, idb = a["id"].to_numpy(np.int64), b["id"].to_numpy(np.int64)
-        sims = va @ vb.T
-        rows, cols = np.nonzero(sims > threshold)
+            a = table.filter(pa.array(blk == left_block))
+            b = table.filter(pa.array(blk == right_block))
+        if a.num_rows == 0 or b.num_rows == 0:
+            return _pairs_table(np.zeros(0), np.zeros(0), np.zeros(0))
+        sims = _matrix(a, "unit") @ _matrix(b, "unit").T
+        hits = sims > threshold
+        if match is not None:
+            hits &= a.column(match).to_numpy()[:, None] == b.column(match).to_numpy()[None, :]
+        rows, cols = np.nonzero(hits)
+        if signature is not None and rows.size:
+            # keep a pair only in the first band where the signatures agree
+            first = np.argmax(_bytes(a, signature)[rows] == _bytes(b, signature)[cols], axis=1)
+            keep = first == key[0].as_py()
+            rows, cols = rows[keep], cols[keep]
         s = sims[rows, cols]
-        src, dst = ida[rows], idb[cols]
+        src, dst = _ids(a, "id")[rows], _ids(b, "id")[cols]
         if left_block == right_block:
             keep = src != dst
-            return pd.DataFrame({"mid": src[keep], "sim_mid": dst[keep], "sim": s[keep]})
-        return pd.DataFrame({"mid": np.concatenate([src, dst]), "sim_mid": np.concatenate([dst, src]),
-                             "sim": np.concatenate([s, s])})
+            return _pairs_table(src[keep], dst[keep], s[keep])
+        return _pairs_table(np.concatenate([src, dst]), np.concatenate([dst, src]), np.concatenate([s, s]))
     return kernel
 
 
@@ -89,7 +113,9 @@ def unit_vectors(vectors: DataFrame, id_col: str = "mid", vec_col: str = "featur
 
 def cosine_pairs(vectors: DataFrame, threshold: float, id_col: str = "mid",
                  vec_col: str = "features", block_rows: int = DEFAULT_BLOCK_ROWS,
-                 n: int | None = None, group_cols: list[str] | None = None) -> DataFrame:
+                 n: int | None = None, group_cols: list[str] | None = None,
+                 match_col: str | None = None, signature_col: str | None = None,
+                 normalized: bool = False) -> DataFrame:
     """Ordered pairs of distinct ids whose cosine is strictly above ``threshold``.
 
     Exact: every pair is compared, in double precision, once per unordered
@@ -100,10 +126,20 @@ def cosine_pairs(vectors: DataFrame, threshold: float, id_col: str = "mid",
     With ``group_cols``, only vectors of the same group are compared (as for
     candidate buckets); each group is blocked by its own size, so a hot
     group is split into bounded block pairs like the whole table would be.
-    Pairs found in several groups are emitted once per group.
+    Pairs found in several groups are emitted once per group.  With
+    ``match_col``, a pair also needs equal values in that column, which lets
+    many small candidate buckets share one bounded group.  With
+    ``signature_col`` (one byte per band bucket, the band being the first
+    group column), a pair is kept only in the first band where the two
+    signatures agree, so each pair comes out once.  ``normalized`` says the
+    vectors already have unit length (zero vectors removed).
     """
-    units = unit_vectors(vectors.select(id_col, vec_col, *(group_cols or [])), id_col, vec_col,
-                         keep=group_cols or [])
+    carried = [c for c in (match_col, signature_col) if c]
+    extra = list(group_cols or []) + carried
+    if normalized:
+        units = vectors.select(F.col(id_col).cast("bigint").alias("id"), F.col(vec_col).alias("unit"), *extra)
+    else:
+        units = unit_vectors(vectors.select(id_col, vec_col, *extra), id_col, vec_col, keep=extra)
     if group_cols:
         sizes = units.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")).select(
             *group_cols, F.greatest(F.lit(1), F.ceil(F.col("_n") / block_rows)).cast("int").alias("_b"))
@@ -116,11 +152,11 @@ def cosine_pairs(vectors: DataFrame, threshold: float, id_col: str = "mid",
     tagged = tagged.withColumn("blk", F.pmod(F.xxhash64("id"), blocks).cast("int"))
     partner = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other")
     keys = list(group_cols or [])
-    replicated = tagged.select("id", "unit", "blk", *keys, partner).select(
-        "id", "unit", "blk", *keys,
+    replicated = tagged.select("id", "unit", "blk", *keys, *carried, partner).select(
+        "id", "unit", "blk", *keys, *carried,
         F.least("blk", "other").alias("lb"), F.greatest("blk", "other").alias("rb"))
-    return replicated.groupBy(*keys, "lb", "rb").applyInPandas(
-        _similarity_kernel(threshold, len(keys)), SIMILARITY_SCHEMA)
+    return replicated.groupBy(*keys, "lb", "rb").applyInArrow(
+        _similarity_kernel(threshold, len(keys), match_col, signature_col), SIMILARITY_SCHEMA)
 
 
 TOPK_SCHEMA = T.StructType([
@@ -131,32 +167,32 @@ TOPK_SCHEMA = T.StructType([
 
 
 def _topk_kernel(k: int, min_score: float):
-    def kernel(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        users = pdf[pdf["side"] == 0]
-        items = pdf[pdf["side"] == 1]
-        if len(users) == 0 or len(items) == 0:
-            return pd.DataFrame({"uid": [], "mid": [], "score": []}).astype(
-                {"uid": "int64", "mid": "int64", "score": "float64"})
-        u, m = _stack(users["v"]), _stack(items["v"])
-        uid, mid = users["id"].to_numpy(np.int64), items["id"].to_numpy(np.int64)
-        order = np.argsort(mid, kind="stable")
-        m, mid = m[order], mid[order]
-        scores = u @ m.T
-        out_u, out_m, out_s = [], [], []
-        for i in range(scores.shape[0]):
-            row = scores[i]
-            idx = np.nonzero(row > min_score)[0]
-            if idx.size > k:
-                kth = np.partition(row[idx], idx.size - k)[idx.size - k]
-                idx = idx[row[idx] >= kth]
-            if idx.size > k:
-                # ties at the boundary: lower mid first (items are sorted by mid)
-                idx = idx[np.lexsort((idx, -row[idx]))][:k]
-            out_u.append(np.full(idx.size, uid[i], dtype=np.int64))
-            out_m.append(mid[idx])
-            out_s.append(row[idx])
-        return pd.DataFrame({"uid": np.concatenate(out_u), "mid": np.concatenate(out_m),
-                             "score": np.concatenate(out_s)})
+    def kernel(key: tuple, table: pa.Table) -> pa.Table:
+        side = table.column("side").to_numpy()
+        users = table.filter(pa.array(side == 0))
+        items = table.filter(pa.array(side == 1))
+        out_u, out_m, out_s = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
+        if users.num_rows and items.num_rows:
+            mid = _ids(items, "id")
+            order = np.argsort(mid, kind="stable")
+            m, mid = _matrix(items, "v")[order], mid[order]
+            uid = _ids(users, "id")
+            scores = _matrix(users, "v") @ m.T
+            for i in range(scores.shape[0]):
+                row = scores[i]
+                idx = np.nonzero(row > min_score)[0]
+                if idx.size > k:
+                    kth = np.partition(row[idx], idx.size - k)[idx.size - k]
+                    idx = idx[row[idx] >= kth]
+                if idx.size > k:
+                    # ties at the boundary: lower mid first (items are sorted by mid)
+                    idx = idx[np.lexsort((idx, -row[idx]))][:k]
+                out_u.append(np.full(idx.size, uid[i], dtype=np.int64))
+                out_m.append(mid[idx])
+                out_s.append(row[idx])
+        return pa.table({"uid": pa.array(np.concatenate(out_u), pa.int64()),
+                         "mid": pa.array(np.concatenate(out_m), pa.int64()),
+                         "score": pa.array(np.concatenate(out_s), pa.float64())})
     return kernel
 
 
@@ -179,7 +215,7 @@ def top_products(users: DataFrame, items: DataFrame, k: int, min_score: float =
                      F.lit(1).alias("side"),
                      F.explode(F.sequence(F.lit(0), F.lit(ub - 1))).alias("ub"),
                      _block_of("mid", ib).alias("ib"))
-    return u.unionByName(m).groupBy("ub", "ib").applyInPandas(_topk_kernel(k, min_score), TOPK_SCHEMA)
+    return u.unionByName(m).groupBy("ub", "ib").applyInArrow(_topk_kernel(k, min_score), TOPK_SCHEMA)
 
 
 def id_product(left: DataFrame, right: DataFrame, left_col: str, right_col: str,
