@@ -7,6 +7,8 @@ scored by the same code.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,23 +139,29 @@ def holdout_rmse(model: ALSModel, test: DataFrame) -> DataFrame:
 
 
 def tune_als(train: DataFrame, test: DataFrame, ranks=(20, 50, 100), regs=(0.001, 0.01, 0.1),
-             max_iter: int = 50, seed: int = SEED) -> DataFrame:
+             max_iter: int = 50, seed: int = SEED, parallelism: int = 3) -> DataFrame:
     """Fit one model per ``(rank, reg)`` and report ``(rank, reg, rmse, n_test, best)``.
 
-    The grid is a handful of fits run one after another; each fit and each
-    evaluation is a distributed job.  ``best`` marks the lowest RMSE, ties
-    by lower rank, then lower reg.
+    The fits are independent, so up to ``parallelism`` of them are submitted
+    at once from driver threads (Spark schedules their stages side by side;
+    a single fit leaves executors idle between its many small stages).
+    ``best`` marks the lowest RMSE, ties by lower rank, then lower reg.
     """
     spark = train.sparkSession
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     test = test.persist(StorageLevel.MEMORY_AND_DISK)
-    trials = []
-    for rank in ranks:
-        for reg in regs:
-            model = train_als(train, rank=rank, max_iter=max_iter, reg=reg, seed=seed)
-            row = holdout_rmse(model, test).first()
-            trials.append((int(rank), float(reg), float(row["rmse"]) if row["rmse"] is not None else None,
-                           int(row["n"])))
+    train.count()
+    test.count()
+
+    def trial(params):
+        rank, reg = params
+        model = train_als(train, rank=rank, max_iter=max_iter, reg=reg, seed=seed)
+        row = holdout_rmse(model, test).first()
+        return (int(rank), float(reg), None if row["rmse"] is None else float(row["rmse"]), int(row["n"]))
+
+    grid = [(rank, reg) for rank in ranks for reg in regs]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        trials = list(pool.map(trial, grid))
     train.unpersist()
     test.unpersist()
     table = spark.createDataFrame(trials, "rank int, reg double, rmse double, n_test bigint")
