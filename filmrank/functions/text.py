@@ -56,3 +56,25 @@ def decimal_value(text: Column) -> Column:
 
 def _try_cast(c: Column, type_name: str) -> Column:
     return c.try_cast(type_name)
+
+
+def typed_fields(c, separator: str, schema) -> list[Column]:
+    """Split a text on ``separator`` and type its leading fields by ``schema``.
+
+    ``schema`` is a ``StructType``: integral fields must be integer
+    literals, fractional ones decimal literals, strings are trimmed; a
+    field that fails its rule, or is absent, is null.
+    """
+    from pyspark.sql import types as T
+    parts = split_fields(c, separator)
+    out = []
+    for i, f in enumerate(schema.fields):
+        text = field(parts, i)
+        if isinstance(f.dataType, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
+            value = integer_value(text).cast(f.dataType)
+        elif isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            value = decimal_value(text).cast(f.dataType)
+        else:
+            value = text
+        out.append(value.alias(f.name))
+    return out

@@ -75,6 +75,16 @@ def join_predictions(ratings: DataFrame, users: DataFrame, items: DataFrame) ->
         "uid", "mid", "score", "prediction")
 
 
+def positive_predictions(preds: DataFrame, col: str = "prediction") -> DataFrame:
+    """Predictions strictly above 0."""
+    return preds.where(F.col(col) > 0)
+
+
+def model_user_recs(model: ALSModel, k: int = USER_RECS_K) -> DataFrame:
+    """Each user's ``k`` best positive predictions of a fitted model."""
+    return user_recs(user_factors(model), item_factors(model), k)
+
+
 def rmse(observed_with_predictions: DataFrame, label: str = "score",
          prediction: str = "prediction") -> DataFrame:
     """One row ``(n, rmse)`` over rows that have a prediction."""

@@ -41,9 +41,15 @@ def tokenize(movies: DataFrame, col: str = "genres") -> DataFrame:
         "mid", (F.col("p") + 1).cast("int").alias("pos"), "token")
 
 
-def term_frequencies(movies: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
-    """``(mid, bucket, tf)``: token counts per hash bucket."""
+def term_frequencies(movies: DataFrame, num_features: int | None = NUM_FEATURES) -> DataFrame:
+    """``(mid, bucket, tf)``: token counts per hash bucket.
+
+    With ``num_features=None`` terms are kept unhashed: ``(mid, term, tf)``.
+    """
     tokens = tokenize(movies)
+    if num_features is None:
+        return tokens.groupBy("mid", F.col("token").alias("term")).agg(
+            F.count(F.lit(1)).cast("double").alias("tf"))
     return (tokens.select("mid", term_bucket("token", num_features).alias("bucket"))
             .groupBy("mid", "bucket").agg(F.count(F.lit(1)).cast("double").alias("tf")))
 

@@ -72,6 +72,13 @@ def movies_with_scores(movies: DataFrame, averages: DataFrame) -> DataFrame:
     return movies.select("mid", "name", "genres").join(averages, "mid")
 
 
+def has_genre(genres, genre) -> F.Column:
+    """Case-insensitive substring test of a genres text for one genre."""
+    text = F.lower(F.col(genres) if isinstance(genres, str) else genres)
+    g = F.lower(F.lit(genre) if isinstance(genre, str) else genre)
+    return (F.length(text) > 0) & F.contains(text, g)
+
+
 def match_genres(movies: DataFrame, genres=DEFAULT_GENRES, label: str = "genre") -> DataFrame:
     """``(genre, movie columns...)`` for every genre of the list its genres text contains.
 
@@ -81,8 +88,7 @@ def match_genres(movies: DataFrame, genres=DEFAULT_GENRES, label: str = "genre")
     nothing.
     """
     listed = F.array(*[F.lit(g) for g in genres])
-    text = F.lower(F.col("genres"))
-    hits = F.filter(listed, lambda g: (F.length(text) > 0) & F.contains(text, F.lower(g)))
+    hits = F.filter(listed, lambda g: has_genre("genres", g))
     cols = [c for c in movies.columns]
     return movies.select(F.explode(hits).alias(label), *cols)
 

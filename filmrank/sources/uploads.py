@@ -10,7 +10,7 @@ up in exactly one typed table or in the quarantine.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmrank.functions.text import decimal_value, field, integer_value, split_fields
@@ -124,3 +124,62 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
         "file_name", "line_no", "line", F.lit("unknown file kind").alias("reason"))
     return (movies.unionByName(ratings).unionByName(tags)
             .where(F.col("reason").isNotNull()).unionByName(other))
+
+
+class MalformedInputError(ValueError):
+    """An input line broke its format under ``on_error="fail"``."""
+
+
+def read_upload_lines(spark, path: str) -> DataFrame:
+    """Raw text files as ``(file_name, line_no, line)`` rows, ``line_no`` from 1.
+
+    Line numbers come from each line's position in its input split plus the
+    line counts of the file's earlier splits (a table with one row per
+    split, joined back), so numbering needs no per-file sort and no file is
+    read by a single task.
+    """
+    raw = spark.read.text(path).select(
+        F.input_file_name().alias("file_name"), F.col("value").alias("line"),
+        F.spark_partition_id().alias("_split"), F.monotonically_increasing_id().alias("_pos"))
+    splits = raw.groupBy("file_name", "_split").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    before = Window.partitionBy("file_name").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("file_name", "_split", "_first",
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return raw.join(offsets, ["file_name", "_split"]).select(
+        "file_name", (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).alias("line_no"), "line")
+
+
+def _with_kind(lines: DataFrame, kind: str) -> DataFrame:
+    return lines.select("line_no", "line", F.concat(F.lit("input/"), F.lit(kind)).alias("file_name"))
+
+
+def _checked(parsed: DataFrame, rejected: DataFrame, on_error: str) -> DataFrame:
+    if on_error == "fail":
+        bad = rejected.limit(1).collect()
+        if bad:
+            raise MalformedInputError(f"line {bad[0]['line_no']}: {bad[0]['reason']}: {bad[0]['line']!r}")
+    elif on_error != "drop":
+        raise ValueError("on_error must be 'fail' or 'drop'")
+    return parsed.drop("file_name", "line_no")
+
+
+def read_movies(spark, path: str, on_error: str = "fail") -> DataFrame:
+    """Typed movies from caret-separated catalogue files (no header)."""
+    lines = _with_kind(read_upload_lines(spark, path), MOVIES_FILE)
+    return _checked(parse_movie_lines(lines), malformed_lines(lines), on_error)
+
+
+def read_ratings(spark, path: str, on_error: str = "fail", header: bool = False) -> DataFrame:
+    """Typed ratings from ``uid,mid,score,timestamp`` files."""
+    lines = _with_kind(read_upload_lines(spark, path), RATINGS_FILE)
+    if header:
+        lines = lines.where(F.col("line_no") > 1)
+    return _checked(parse_rating_lines(lines), malformed_lines(lines), on_error)
+
+
+def read_tags(spark, path: str, on_error: str = "fail", header: bool = False) -> DataFrame:
+    """Typed tags from ``uid,mid,tag,timestamp`` files."""
+    lines = _with_kind(read_upload_lines(spark, path), TAGS_FILE)
+    if header:
+        lines = lines.where(F.col("line_no") > 1)
+    return _checked(parse_tag_lines(lines), malformed_lines(lines), on_error)

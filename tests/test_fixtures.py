@@ -180,3 +180,16 @@ def test_newest_event_decides_and_late_event_only_joins_history(spark):
     assert rt.realtime_recs(events, ratings, edges).count() == 0
     latest = rt.latest_events(events).first()
     assert (latest.mid, latest.kafka_offset) == (99, 1)
+
+
+def test_file_readers_number_lines_and_honour_on_error(spark, tmp_path):
+    folder = tmp_path / "drop"
+    folder.mkdir()
+    # made-up rating lines for the test, one of them malformed
+    (folder / "ratings.csv").write_text("uid,mid,rating,ts\n1,31,2.5,1260759144\n2,32,four,1\n3,33,4,5\n")
+    with pytest.raises(uploads.MalformedInputError):
+        uploads.read_ratings(spark, str(folder / "ratings.csv"), header=True)
+    kept = uploads.read_ratings(spark, str(folder / "ratings.csv"), on_error="drop", header=True).collect()
+    assert sorted((r.uid, r.mid) for r in kept) == [(1, 31), (3, 33)]
+    lines = uploads.read_upload_lines(spark, str(folder / "ratings.csv")).collect()
+    assert sorted((r.line_no, r.line) for r in lines)[2] == (3, "2,32,four,1")
