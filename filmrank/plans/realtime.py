@@ -11,16 +11,19 @@ from pyspark.sql import functions as F
 
 from filmrank.operators import realtime as rt
 from filmrank.plans import sql_text
+from filmrank.session import materialize
 from filmrank.sources.messages import parse_rating_events
 from filmrank.sources.tables import load
 
 
 def _events(spark, folder):
-    return parse_rating_events(load(spark, folder, "rating_messages")).drop("event_time")
+    """Valid rating events, parsed and deduplicated once per job."""
+    return materialize(parse_rating_events(load(spark, folder, "rating_messages")).drop("event_time"))
 
 
 def _edges(spark, folder):
-    return rt.clean_edges(load(spark, folder, "movie_neighbours"))
+    """Clean directed edges, built once per job."""
+    return materialize(rt.clean_edges(load(spark, folder, "movie_neighbours")))
 
 
 def _ratings(spark, folder):

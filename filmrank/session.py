@@ -65,3 +65,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
 def table_path(folder: str, name: str) -> str:
     """Location of the table ``name`` inside the folder of a store."""
     return os.path.join(folder, name) if "://" not in folder else f"{folder.rstrip('/')}/{name}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    The rows are written to the session's shared checkpoint folder, so an
+    input reused by several branches of a plan is parsed and shuffled once,
+    and a lost executor costs a re-read, not a recomputation.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
