@@ -41,3 +41,16 @@ def flatten_recs(nested: DataFrame, key: str) -> DataFrame:
     return nested.select(key, F.posexplode("recs").alias("p", "e")).select(
         key, (F.col("p") + 1).cast("int").alias("rank"),
         F.col("e.mid").alias("mid"), F.col("e.score").alias("score"))
+
+
+def nest_by_score(rows: DataFrame, key: str, item: str = "mid", score: str = "score") -> DataFrame:
+    """One list per key of all its rows, best score first, ties by lower item.
+
+    For uncapped lists: a single grouped aggregate (no ranking window), with
+    each list sorted on ``(-score, item)`` inside its array.
+    """
+    entries = F.collect_list(F.struct((-F.col(score)).alias("k"), F.col(item).cast("bigint").alias("mid"),
+                                      F.col(score).cast("double").alias("score")))
+    ordered = F.transform(F.array_sort(entries), lambda e: F.struct(e["mid"].alias("mid"),
+                                                                    e["score"].alias("score")))
+    return rows.groupBy(key).agg(ordered.cast(RECS).alias("recs"))
