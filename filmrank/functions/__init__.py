@@ -1,8 +1,13 @@
 """Column expressions shared by the operators."""
 
 from filmrank.functions.text import (
-    clean_text, decimal_value, field, integer_value, split_fields,
+    clean_text, decimal_value, field, integer_value, split_fields, typed_fields,
 )
 from filmrank.functions.time import year_month
 from filmrank.functions.vectors import dot, l2_norm, cosine
 from filmrank.functions.hashing import term_bucket
+
+__all__ = [
+    "clean_text", "decimal_value", "field", "integer_value", "split_fields", "typed_fields",
+    "year_month", "dot", "l2_norm", "cosine", "term_bucket",
+]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from filmrank.operators import content as ct
 from filmrank.operators.similarity import neighbour_lists

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from filmrank import schemas
 from filmrank.functions.time import year_month

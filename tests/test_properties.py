@@ -15,7 +15,6 @@ from filmrank import schemas
 from filmrank.operators import collaborative as cf
 from filmrank.operators import content as ct
 from filmrank.operators import similarity as sim
-from filmrank.operators import statistics as st
 from filmrank.plans import content, ingest, offline, realtime, statistics
 from filmrank.sources.tables import SchemaDriftError, load, read_table, write_documents
 from filmrank.streaming import jobs as streaming
