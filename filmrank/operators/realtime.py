@@ -80,6 +80,11 @@ def recent_ratings(history: DataFrame, k: int = RECENT_K) -> DataFrame:
     return ranked.select("uid", F.col("rank").cast("int"), "mid", "score", "timestamp")
 
 
+def recent_ratings_rows(history: DataFrame, k: int = RECENT_K) -> DataFrame:
+    """Each user's ``k`` newest history rows with all their ordering columns."""
+    return rank_within(history, ["uid"], recency_order(), k).drop("rank")
+
+
 def latest_events(events: DataFrame) -> DataFrame:
     """Each user's newest event by ``(timestamp, kafka_partition, kafka_offset)``.
 
