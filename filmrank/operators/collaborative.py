@@ -17,7 +17,7 @@ from pyspark.storagelevel import StorageLevel
 from filmrank.functions.vectors import dot
 from filmrank.operators.blocks import id_product, top_products
 from filmrank.operators.ranking import rank_within
-from filmrank.session import shared_dir
+from filmrank.session import materialize, shared_dir
 
 RANK, MAX_ITER, REG, SEED = 50, 5, 0.01, 42
 USER_RECS_K = 20
@@ -109,8 +109,7 @@ def user_recs(users: DataFrame, items: DataFrame, k: int = USER_RECS_K,
     ``k`` rows per movie block.  Rated movies are not removed and scores are
     not clipped.  A user with no positive score has no rows.
     """
-    users = users.persist(StorageLevel.MEMORY_AND_DISK)
-    items = items.persist(StorageLevel.MEMORY_AND_DISK)
+    users, items = materialize(users), materialize(items)
     local = top_products(users, items, k, 0.0, block_rows)
     ranked = rank_within(local, ["uid"], [F.col("score").desc(), F.col("mid")], k)
     return ranked.select("uid", F.col("rank").cast("int"), "mid", "score")
@@ -118,8 +117,8 @@ def user_recs(users: DataFrame, items: DataFrame, k: int = USER_RECS_K,
 
 def user_movie_pairs(ratings: DataFrame) -> DataFrame:
     """Every rating user crossed with every rated movie, as a blocked join."""
-    users = ratings.select("uid").distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    movies = ratings.select("mid").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    users = materialize(ratings.select("uid").distinct())
+    movies = materialize(ratings.select("mid").distinct())
     return id_product(users, movies, "uid", "mid")
 
 
@@ -194,8 +193,7 @@ def recovery_check(ratings: DataFrame, rank: int = 20, max_iter: int = 10, reg:
     RMSE on held-out pairs whose user and movie occur in training, and that
     of predicting the training mean on the same pairs.
     """
-    tagged = split_ratings(ratings.select("uid", "mid", "score"), seed=seed).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    tagged = materialize(split_ratings(ratings.select("uid", "mid", "score"), seed=seed))
     train = tagged.where(F.col("split") == "train").drop("split")
     test = tagged.where(F.col("split") == "test").drop("split")
     stats = train.agg(F.avg("score").alias("mu"), F.count(F.lit(1)).alias("n")).first()

@@ -12,10 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from filmrank.functions.hashing import term_bucket
 from filmrank.operators.blocks import cosine_pairs
+from filmrank.session import materialize
 
 NUM_FEATURES = 50
 SEPARATORS = "[ \\t\\n\\r\\x0B\\f]"
@@ -76,8 +76,8 @@ def content_features(movies: DataFrame, num_features: int = NUM_FEATURES) -> Dat
     The idf table has exactly ``num_features`` rows, so broadcasting it is
     bounded whatever the catalogue size.
     """
-    movies = movies.select("mid", "genres").persist(StorageLevel.MEMORY_AND_DISK)
-    tf = term_frequencies(movies, num_features).persist(StorageLevel.MEMORY_AND_DISK)
+    movies = movies.select("mid", "genres")
+    tf = materialize(term_frequencies(movies, num_features))
     idf = inverse_document_frequencies(tf, movies.count(), num_features)
     weights = tf.join(F.broadcast(idf.select("bucket", "idf")), "bucket").select(
         "mid", "bucket", (F.col("tf") * F.col("idf")).alias("w"))
@@ -102,8 +102,7 @@ def content_similarities(movies: DataFrame, threshold: float = 0.6,
 
 def similar_by_vector(features: DataFrame, threshold: float, chunk_rows: int = 1024) -> DataFrame:
     """All-pairs cosine over vectors that repeat, computed per distinct vector."""
-    keyed = features.select("mid", "features", F.xxhash64("features").alias("vid")).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    keyed = materialize(features.select("mid", "features", F.xxhash64("features").alias("vid")))
     distinct = keyed.groupBy("vid").agg(F.first("features").alias("features"))
     vector_pairs = cosine_pairs(distinct.withColumnRenamed("vid", "mid"), threshold).select(
         F.col("mid").alias("v1"), F.col("sim_mid").alias("v2"), "sim")
@@ -130,8 +129,8 @@ def expand_vector_pairs(members: DataFrame, vector_pairs: DataFrame, chunk_rows:
             .join(sizes.select(F.col("vid").alias("v1"), F.col("chunks").alias("n1")), "v1")
             .join(sizes.select(F.col("vid").alias("v2"), F.col("chunks").alias("n2")), "v2")
             .select("v1", "v2", "sim", F.explode(F.sequence(F.lit(0), F.col("n1") - 1)).alias("c1"), "n2")
-            .select("v1", "c1", "v2", "sim", F.explode(F.sequence(F.lit(0), F.col("n2") - 1)).alias("c2"))
-            .persist(StorageLevel.MEMORY_AND_DISK))
+            .select("v1", "c1", "v2", "sim", F.explode(F.sequence(F.lit(0), F.col("n2") - 1)).alias("c2")))
+    keys = materialize(keys)
     left = chunked.select("mid", F.col("vid").alias("v1"), F.col("chunk").alias("c1")).join(
         keys, ["v1", "c1"])
     right = chunked.select(F.col("mid").alias("sim_mid"), F.col("vid").alias("v2"),

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from filmrank.operators import collaborative as cf
 from filmrank.operators import similarity as sim
@@ -119,14 +118,10 @@ def offline_recs_job(spark: SparkSession, folder: str, store: str | None = None)
     """
     store = store or work_dir(spark, "offline")
     model = cf.train_als(_ratings(spark, folder))
-    users = cf.user_factors(model).persist(StorageLevel.MEMORY_AND_DISK)
-    movies = cf.item_factors(model).persist(StorageLevel.MEMORY_AND_DISK)
-    # factors of a fitted model are a small, fixed-size table: store them
-    # once so both outputs start from written data, not from the fit lineage
-    write_table(users, table_path(store, "user_factors"))
-    write_table(movies, table_path(store, "movie_factors"))
-    users.unpersist()
-    movies.unpersist()
+    # store the factors once so both outputs start from written data, not
+    # from the fit's lineage
+    write_table(cf.user_factors(model), table_path(store, "user_factors"))
+    write_table(cf.item_factors(model), table_path(store, "movie_factors"))
     users = spark.read.parquet(table_path(store, "user_factors"))
     movies = spark.read.parquet(table_path(store, "movie_factors"))
     user_lists = nest_recs(cf.user_recs(users, movies, 20), "uid")
