@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from filmrank.functions.vectors import dot
+from filmrank.functions.vectors import common_width, dot, dot_unrolled
 from filmrank.operators.blocks import id_product, top_products
 from filmrank.operators.ranking import rank_within
 from filmrank.session import materialize, shared_dir
@@ -60,7 +60,9 @@ def predict(users: DataFrame, items: DataFrame, pairs: DataFrame) -> DataFrame:
     u = users.select("uid", F.col("features").alias("uf"))
     m = items.select("mid", F.col("features").alias("mf"))
     joined = pairs.join(u, "uid").join(m, "mid")
-    return joined.withColumn("prediction", dot("uf", "mf")).drop("uf", "mf")
+    width = common_width((u, "uf"), (m, "mf"))
+    product = dot_unrolled("uf", "mf", width) if width is not None and width <= 256 else dot("uf", "mf")
+    return joined.withColumn("prediction", product).drop("uf", "mf")
 
 
 def predict_distinct_pairs(ratings: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
