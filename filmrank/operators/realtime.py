@@ -179,15 +179,30 @@ def realtime_recs(events: DataFrame, ratings: DataFrame, edges: DataFrame,
     """Ranked real-time recommendations of every user with an event.
 
     ``events`` are deduplicated rating events, ``ratings`` the stored
-    ratings and ``edges`` clean directed edges.  The history is restricted
-    to the users with events (a semi-join) before any per-user ranking.
+    ratings and ``edges`` clean directed edges.  The stored ratings are
+    restricted to the users with events (a semi-join) before any ranking.
+    """
+    users = events.select("uid").distinct()
+    stored = ratings.join(users, "uid", "left_semi")
+    return score_users(events, stored, stored.select("uid", "mid"), edges, k, n, threshold)
+
+
+def score_users(events: DataFrame, stored_recent: DataFrame, stored_seen: DataFrame, edges: DataFrame,
+                k: int = RECENT_K, n: int = CANDIDATES_N,
+                threshold: float = SCORING_THRESHOLD) -> DataFrame:
+    """Real-time recommendations from the parts of the stored history they need.
+
+    ``stored_recent`` must hold at least each user's ``k`` newest stored
+    ratings (``uid, mid, score, timestamp``); ``stored_seen`` every stored
+    ``(uid, mid)`` of the users.  Neither has to cover other users, so a
+    streaming job can keep both pre-cut per user and read only the users of
+    one micro-batch.
     """
     latest = latest_events(events)
-    users = latest.select("uid")
-    history = rating_history(ratings.join(users, "uid", "left_semi"), events)
-    recent = recent_ratings(history, k)
-    candidates = top_candidates(latest, history, edges, n)
-    evidence = candidate_evidence(candidates, recent, edges)
+    recent = recent_ratings(rating_history(stored_recent, events), k)
+    seen = stored_seen.select("uid", "mid").unionByName(events.select("uid", "mid"))
+    candidates = top_candidates(latest, seen, edges, n)
+    evidence = candidate_evidence(candidates, recent, filter_similar(edges, threshold))
     return rank_recs(priority_scores(evidence, threshold))
 
 

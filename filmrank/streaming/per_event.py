@@ -93,18 +93,20 @@ def _recent_walk(k: int):
     return walk
 
 
-def score_events(batch_events: DataFrame, earlier_events: DataFrame, ratings: DataFrame, edges: DataFrame,
-                 k: int = rt.RECENT_K, n: int = rt.CANDIDATES_N,
+def score_events(batch_events: DataFrame, earlier_events: DataFrame, stored_recent: DataFrame,
+                 stored_seen: DataFrame, edges: DataFrame, k: int = rt.RECENT_K, n: int = rt.CANDIDATES_N,
                  threshold: float = rt.SCORING_THRESHOLD) -> DataFrame:
     """Each event's list, scored with the history consumed up to that event.
 
     ``batch_events`` are this micro-batch's new events with an ``arrival``
-    column; ``earlier_events`` are the events consumed before it.
+    column; ``earlier_events`` are the events consumed before it;
+    ``stored_recent`` holds at least each user's ``k`` newest stored
+    ratings and ``stored_seen`` their stored ``(uid, mid)`` pairs.
     Returns ``(kafka_partition, kafka_offset, uid, recs)``, one row per event.
     """
     users = batch_events.select("uid").distinct()
-    before = rt.rating_history(ratings.join(users, "uid", "left_semi"),
-                               earlier_events.join(users, "uid", "left_semi"))
+    earlier = earlier_events.join(users, "uid", "left_semi")
+    before = rt.rating_history(stored_recent.join(users, "uid", "left_semi"), earlier)
     base = rt.recent_ratings_rows(before, k)
     walk_input = base.select("uid", "mid", "score", "timestamp", "src", "kafka_partition", "kafka_offset",
                              F.lit(None).cast("timestamp").alias("arrival"), F.lit(False).alias("is_new")).unionByName(
@@ -114,7 +116,8 @@ def score_events(batch_events: DataFrame, earlier_events: DataFrame, ratings: Da
 
     ev = batch_events.select("kafka_partition", "kafka_offset", "uid", "mid", "arrival")
     neighbours = ev.join(edges.select("mid", "sim_mid", "sim"), "mid")
-    seen_before = before.select("uid", F.col("mid").alias("sim_mid"))
+    seen_before = (stored_seen.join(users, "uid", "left_semi").select("uid", "mid")
+                   .unionByName(earlier.select("uid", "mid")).select("uid", F.col("mid").alias("sim_mid")))
     unseen = neighbours.join(seen_before, ["uid", "sim_mid"], "left_anti")
     same_batch = batch_events.select("uid", F.col("mid").alias("sim_mid"), F.col("arrival").alias("a2"),
                                      F.col("kafka_partition").alias("p2"), F.col("kafka_offset").alias("o2"))
@@ -150,6 +153,7 @@ def start_per_event_job(stream: DataFrame, store: sr.StreamStore, ratings: DataF
                         k: int = rt.RECENT_K, n: int = rt.CANDIDATES_N) -> StreamingQuery:
     """Record a rescored list for every consumed event (``event_recs`` table)."""
     edges = sr.prepare_edges(neighbour_lists, store)
+    stored_recent, stored_seen = sr.prepare_stored_ratings(ratings, store, k)
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -160,7 +164,9 @@ def start_per_event_job(stream: DataFrame, store: sr.StreamStore, ratings: DataF
         current = new_events.drop("batch_id").join(delivered, sr.MESSAGE_ID).persist()
         try:
             earlier = sr.read_history(spark, store).where(F.col("batch_id") < batch_id).drop("batch_id")
-            lists = score_events(current, earlier, ratings, edges, k, n)
+            users = current.select("uid").distinct()
+            lists = score_events(current, earlier, sr.stored_for_users(stored_recent, users),
+                                 sr.stored_for_users(stored_seen, users), edges, k, n)
             lists.write.mode("overwrite").parquet(f"{store.folder}/event_recs/batch_id={batch_id}")
         finally:
             current.unpersist()
