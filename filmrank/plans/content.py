@@ -44,6 +44,19 @@ def content_similarities(spark: SparkSession, folder: str) -> DataFrame:
     return ct.content_similarities(_movies(spark, folder), 0.6, 50)
 
 
+def content_neighbour_lists(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Each catalogue movie's content neighbours above 0.6 as one ordered list.
+
+    The table the content job stores for lookup by mid: neighbours best
+    first (cosine desc, then lower mid), uncapped; movies without a
+    neighbour have no list.
+    """
+    lists = neighbour_lists(ct.content_similarities(_movies(spark, folder), 0.6, 50))
+    location = table_path(store or work_dir(spark, "content_lists"), "content_movie_recs")
+    write_clustered(lists, location, ["mid"])
+    return spark.read.parquet(location)
+
+
 def content_recs_job(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Write content features and content neighbour lists; return the flat edges.
 

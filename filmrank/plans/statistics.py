@@ -94,6 +94,14 @@ def catalog_typed_read(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, table_location(folder, "movie_catalog"), schemas.MOVIES)
 
 
+def genre_top_lists(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """The genre top-10 as stored: one ordered ``(mid, score)`` list per genre."""
+    top = st.genre_top_movies(_movies(spark, folder), _ratings(spark, folder))
+    location = table_path(store or work_dir(spark, "genre_lists"), "genre_top_movies")
+    write_table(nest_recs(top, "genres"), location)
+    return spark.read.parquet(location)
+
+
 def statistics_job(spark: SparkSession, folder: str, store: str | None = None,
                    genres=st.DEFAULT_GENRES) -> DataFrame:
     """Write the four popularity tables; return the genre top-10 rows.
@@ -160,3 +168,4 @@ SELECT genres, rank, mid, score FROM (
 STATISTICS_JOB_SQL = GENRE_TOP_MOVIES_SQL
 CATALOG_TYPED_READ_SQL = ("SELECT mid, name, descri, timelong, issue, shoot, language, genres, actors, directors "
                           "FROM movie_catalog")
+GENRE_TOP_LISTS_SQL = sql_text.nested(f"({GENRE_TOP_MOVIES_SQL})", "genres")

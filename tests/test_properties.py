@@ -243,3 +243,12 @@ def test_top_k_plans_limit_before_the_shuffle(spark, small):
     for query in (statistics.genre_top_movies, realtime.realtime_recs, content.content_features):
         text = query(spark, small)._jdf.queryExecution().toString()
         assert "BatchEvalPython" not in text
+
+
+def test_content_neighbour_lists_nest_the_pairs(spark, small, tmp_path):
+    pairs = {}
+    for r in content.content_similarities(spark, small).collect():
+        pairs.setdefault(r.mid, []).append((-r.sim, r.sim_mid))
+    expected = {m: [c for _, c in sorted(v)] for m, v in pairs.items()}
+    lists = content.content_neighbour_lists(spark, small, store=str(tmp_path))
+    assert {r.mid: [e.mid for e in r.recs] for r in lists.collect()} == expected
