@@ -82,7 +82,9 @@ def write_clustered(df: DataFrame, location: str, keys: list[str], sort_keys: li
     Parquet min/max statistics then let a lookup skip all other files.
     """
     order = list(keys) + [k for k in (sort_keys or []) if k not in keys]
-    n = num_files or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    # by default one file per input split, so file sizes follow the
+    # session's split size (spark.sql.files.maxPartitionBytes) at any scale
+    n = num_files or max(1, df.rdd.getNumPartitions())
     (df.repartitionByRange(int(n), *order)
        .sortWithinPartitions(*order)
        .write.mode("overwrite").parquet(location))
