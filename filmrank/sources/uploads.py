@@ -106,24 +106,33 @@ def parse_tag_lines(lines: DataFrame) -> DataFrame:
         "file_name", "line_no", "uid", "mid", "tag", "timestamp")
 
 
+def _line_reason(kind: Column, line: Column) -> Column:
+    """Why a line fails its file kind's rule; null when it is accepted."""
+    caret = split_fields(line, "^")
+    comma = split_fields(line, ",")
+    movie = (F.when(F.size(caret) < 10, "fewer than 10 fields")
+              .when(integer_value(field(caret, 0)).isNull(), "mid is not an integer"))
+    common = (F.when(F.size(comma) < 4, "fewer than 4 fields")
+               .when(integer_value(field(comma, 0)).isNull(), "uid is not an integer")
+               .when(integer_value(field(comma, 1)).isNull(), "mid is not an integer"))
+    rating = F.coalesce(common, F.when(decimal_value(field(comma, 2)).isNull(), "score is not a decimal number"),
+                        F.when(integer_value(field(comma, 3)).isNull(), "timestamp is not an integer"))
+    tag = F.coalesce(common, F.when(integer_value(field(comma, 3)).isNull(), "timestamp is not an integer"))
+    return (F.when(kind == MOVIES_FILE, F.when(line.isNull(), "null line").otherwise(movie))
+             .when(kind == RATINGS_FILE, F.when(line.isNull(), "null line").otherwise(rating))
+             .when(kind == TAGS_FILE, F.when(line.isNull(), "null line").otherwise(tag))
+             .otherwise("unknown file kind"))
+
+
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """Every line its file's rule rejects, with a reason, for quarantine.
 
-    Lines of files of any other kind are listed too.  The three kinds are
-    checked in one pass over the lines: each line is parsed under its own
-    file's rule only.
+    Lines of files of any other kind are listed too.  One pass over the
+    lines: each line is checked under its own file kind's rule only.
     """
-    name = base_name("file_name")
-    movies = _movie_fields(lines.where(name == MOVIES_FILE)).select(
-        "file_name", "line_no", "line", _movie_reason().alias("reason"))
-    ratings = _rating_fields(lines.where(name == RATINGS_FILE)).select(
-        "file_name", "line_no", "line", _rating_reason().alias("reason"))
-    tags = _tag_fields(lines.where(name == TAGS_FILE)).select(
-        "file_name", "line_no", "line", _tag_reason().alias("reason"))
-    other = lines.where(~name.isin(MOVIES_FILE, RATINGS_FILE, TAGS_FILE) | name.isNull()).select(
-        "file_name", "line_no", "line", F.lit("unknown file kind").alias("reason"))
-    return (movies.unionByName(ratings).unionByName(tags)
-            .where(F.col("reason").isNotNull()).unionByName(other))
+    kind = F.coalesce(base_name("file_name"), F.lit(""))
+    return (lines.select("file_name", "line_no", "line", _line_reason(kind, F.col("line")).alias("reason"))
+            .where(F.col("reason").isNotNull()))
 
 
 class MalformedInputError(ValueError):
