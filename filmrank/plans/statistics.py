@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from filmrank.operators import statistics as st
 from filmrank.plans import sql_text
 from filmrank.operators.ranking import flatten_recs, nest_recs, rank_within
-from filmrank.session import table_path, work_dir
+from filmrank.session import materialize, table_path, work_dir
 from filmrank.sources.tables import load, read_table, table_location, write_table
 from filmrank import schemas
 
@@ -114,9 +114,12 @@ def statistics_job(spark: SparkSession, folder: str, store: str | None = None,
     ratings = _ratings(spark, folder)
     movies = _movies(spark, folder)
     averages_location = table_path(store, "average_scores")
-    write_table(st.rating_counts(ratings), table_path(store, "rating_counts"))
+    # counts and means per movie come from one scan and one aggregate
+    per_movie = materialize(ratings.groupBy("mid").agg(F.count(F.lit(1)).alias("count"),
+                                                       F.avg("score").alias("avg")))
+    write_table(per_movie.select("mid", "count"), table_path(store, "rating_counts"))
+    write_table(per_movie.select("mid", "avg"), averages_location)
     write_table(st.monthly_rating_counts(ratings), table_path(store, "monthly_rating_counts"))
-    write_table(st.average_scores(ratings), averages_location)
     # the stored averages feed the genre ranking, so ratings are aggregated once
     averages = spark.read.parquet(averages_location)
     scored = st.movies_with_scores(movies, averages)
