@@ -14,13 +14,19 @@ def utc_date(seconds) -> Column:
     return F.date_from_unix_date(F.floor(c / SECONDS_PER_DAY).cast("int"))
 
 
-def year_month(seconds) -> Column:
-    """The UTC calendar month of epoch seconds as ``yyyyMM`` text.
+def year_month(seconds, tz: str = "UTC") -> Column:
+    """The calendar month of epoch seconds as ``yyyyMM`` text, in zone ``tz``.
 
-    Day arithmetic on the epoch keeps the result free of the session time
-    zone: 1262303999 gives ``200912`` and 1262304000 gives ``201001``.
+    Day arithmetic on the epoch keeps the UTC result free of the session
+    time zone: 1262303999 gives ``200912`` and 1262304000 gives ``201001``.
+    Another zone converts the UTC wall-clock time with ``convert_timezone``,
+    still without the session zone.
     """
-    d = utc_date(seconds)
+    c = F.col(seconds) if isinstance(seconds, str) else seconds
+    if tz != "UTC":
+        wall = F.timestamp_add("SECOND", c, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+        return F.date_format(F.convert_timezone(F.lit("UTC"), F.lit(tz), wall), "yyyyMM")
+    d = utc_date(c)
     return F.concat(F.lpad(F.year(d).cast("string"), 4, "0"),
                     F.lpad(F.month(d).cast("string"), 2, "0"))
 

@@ -34,9 +34,9 @@ def rating_counts(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("mid").agg(F.count(F.lit(1)).alias("count"))
 
 
-def ratings_by_month(ratings: DataFrame) -> DataFrame:
-    """``(mid, score, yearmonth)`` per rating, the month in UTC."""
-    return ratings.select("mid", "score", year_month("timestamp").alias("yearmonth"))
+def ratings_by_month(ratings: DataFrame, tz: str = "UTC") -> DataFrame:
+    """``(mid, score, yearmonth)`` per rating, the month in ``tz`` (UTC by default)."""
+    return ratings.select("mid", "score", year_month("timestamp", tz).alias("yearmonth"))
 
 
 def monthly_rating_counts(ratings: DataFrame) -> DataFrame:

@@ -87,10 +87,23 @@ def load_job(spark: SparkSession, folder: str, store: str | None = None) -> Data
     Writes ``movies``, ``ratings``, ``tags`` and ``quarantined_lines`` into
     ``store`` and exports one document per uploaded movie (``movie_documents``),
     each replacing the previous version.  A movie id parsed twice is an
-    error.  The upload lines are read once and cached for the four passes.
+    error.  The drop is the ``upload_lines`` table of ``folder``.
     """
-    store = store or work_dir(spark, "load")
-    lines = _lines(spark, folder).persist()
+    return load_lines(spark, _lines(spark, folder), store or work_dir(spark, "load"))
+
+
+def load_files_job(spark: SparkSession, drop: str, store: str | None = None) -> DataFrame:
+    """:func:`load_job` for a folder of raw ``movies.csv``/``ratings.csv``/``tags.csv`` files."""
+    lines = uploads.read_upload_lines(spark, f"{drop.rstrip('/')}/*.csv")
+    return load_lines(spark, lines, store or work_dir(spark, "load"))
+
+
+def load_lines(spark: SparkSession, upload: DataFrame, store: str) -> DataFrame:
+    """The load job over ``(file_name, line_no, line)`` rows of a drop.
+
+    The lines are cached for the four passes over them.
+    """
+    lines = upload.persist()
     try:
         movies = uploads.parse_movie_lines(lines).drop("file_name", "line_no")
         ratings = uploads.parse_rating_lines(lines).drop("file_name", "line_no")

@@ -66,8 +66,20 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     return _message_fields(messages).withColumn("reason", _message_reason())
 
 
-def parse_rating_events(messages: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Typed rating events of the valid messages, one per partition and offset."""
+def parse_rating_events(messages: DataFrame, dedupe: bool = True, on_error: str = "drop") -> DataFrame:
+    """Typed rating events of the valid messages, one per partition and offset.
+
+    ``on_error="drop"`` (the default, as for streams) skips malformed
+    messages -- list them with :func:`malformed_messages`;
+    ``on_error="fail"`` raises on the first one (batch input only).
+    """
+    if on_error == "fail":
+        bad = classify_messages(messages).where(F.col("reason").isNotNull()).limit(1).collect()
+        if bad:
+            raise ValueError(f"message {bad[0]['kafka_partition']}/{bad[0]['kafka_offset']}: "
+                             f"{bad[0]['reason']}: {bad[0]['msg_value']!r}")
+    elif on_error != "drop":
+        raise ValueError("on_error must be 'fail' or 'drop'")
     parsed = classify_messages(messages).where(F.col("reason").isNull()).select(
         "kafka_partition", "kafka_offset", "uid", "mid", "score", "timestamp",
         F.timestamp_seconds(F.col("timestamp")).alias("event_time"))

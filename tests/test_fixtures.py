@@ -191,3 +191,23 @@ def test_file_readers_number_lines_and_honour_on_error(spark, tmp_path):
     assert sorted((r.uid, r.mid) for r in kept) == [(1, 31), (3, 33)]
     lines = uploads.read_upload_lines(spark, str(folder / "ratings.csv")).collect()
     assert sorted((r.line_no, r.line) for r in lines)[2] == (3, "2,32,four,1")
+
+
+def test_year_month_in_another_zone(spark):
+    df = spark.createDataFrame([(1262303999,), (1262300400,)], "t bigint")
+    got = [r[0] for r in df.select(year_month("t", "Asia/Tokyo")).collect()]
+    assert got == ["201001", "201001"]
+
+
+def test_load_from_raw_files(spark, tmp_path):
+    from filmrank.plans.ingest import load_files_job
+    drop = tmp_path / "drop"
+    drop.mkdir()
+    # a made-up drop for the test
+    (drop / "movies.csv").write_text("7^Seven^d^1 minutes^x^1999^en^Drama|Crime^a^b\n8^bad\n")
+    (drop / "ratings.csv").write_text("userId,movieId,rating,timestamp\n1,7,4.5,100\n")
+    (drop / "tags.csv").write_text("userId,movieId,tag,timestamp\n1,7, noir ,100\n2,7,Noir,101\n")
+    docs = load_files_job(spark, str(drop), store=str(tmp_path / "store")).collect()
+    assert [(d.mid, d.tags) for d in docs] == [(7, "Noir|noir")]
+    quarantined = spark.read.parquet(str(tmp_path / "store" / "quarantined_lines")).count()
+    assert quarantined == 3
