@@ -49,9 +49,15 @@ def _matrix(table: pa.Table, col: str, dtype=np.float64) -> np.ndarray:
 
 
 def _bytes(table: pa.Table, col: str) -> np.ndarray:
-    """A binary column of equally long values as a 2-D uint8 array."""
-    values = table.column(col).to_pylist()
-    return np.frombuffer(b"".join(values), dtype=np.uint8).reshape(len(values), -1)
+    """A binary column of equally long values as a 2-D uint8 array (one buffer view)."""
+    arr = table.column(col).combine_chunks()
+    if len(arr) == 0:
+        return np.zeros((0, 0), dtype=np.uint8)
+    width = len(arr[0].as_py())
+    fixed = arr.cast(pa.binary(width))
+    data = np.frombuffer(fixed.buffers()[1], dtype=np.uint8)
+    start = fixed.offset * width
+    return data[start:start + len(fixed) * width].reshape(len(fixed), width)
 
 
 def _ids(table: pa.Table, col: str) -> np.ndarray:
