@@ -12,9 +12,10 @@ Per micro-batch:
 * new events are recorded once in the history (redeliveries are skipped);
 * each affected user's 20 newest ratings before this batch come from one
   per-user top-k over stored ratings and earlier events;
-* one user's events of this batch -- a group bounded by the micro-batch
-  size -- are walked in arrival order, updating a 20-entry recent list, so
-  each event's recent ratings cost ``O(20)``;
+* each user's events of this batch -- bounded by the micro-batch size --
+  are walked in arrival order, updating a 20-entry recent list, so each
+  event's recent ratings cost ``O(20)``; users are grouped by a hash bucket
+  so the walk runs in a fixed number of Python calls;
 * candidates are the 20 strongest neighbours of ``m`` that u has not rated
   before the event: stored and earlier-batch ratings are removed by an
   anti-join, ratings earlier in this batch by an equi-join on
@@ -59,29 +60,36 @@ RECENT_SCHEMA = T.StructType([
 ])
 
 
+WALK_GROUPS = 64
+
+
 def _recent_walk(k: int):
-    """Walk one user's events in arrival order, emitting each event's k newest ratings."""
+    """Walk each user's events in arrival order, emitting each event's k newest ratings.
+
+    A group holds the users of one hash bucket; each user is walked on its
+    own, so a group's work is linear in its rows.
+    """
     def walk(key: tuple, table: pa.Table) -> pa.Table:
-        is_new = table.column("is_new").to_numpy(zero_copy_only=False).astype(bool)
-        base = table.filter(pa.array(~is_new))
-        events = table.filter(pa.array(is_new))
         # recency key: newer first; events before stored rows at equal time,
         # events by partition then offset descending, stored rows by mid, score
         def entry(row):
             return ((-row["timestamp"], row["src"], -(row["kafka_partition"] or 0), -(row["kafka_offset"] or 0),
                      row["mid"], row["score"]), row["mid"], row["score"])
-        recent = sorted(entry(r) for r in base.to_pylist())[:k]
-        order = sorted(events.to_pylist(), key=lambda r: (r["arrival"], r["kafka_partition"], r["kafka_offset"]))
+        users = {}
+        for row in table.to_pylist():
+            users.setdefault(row["uid"], ([], []))[0 if row["is_new"] else 1].append(row)
         out = {"kafka_partition": [], "kafka_offset": [], "uid": [], "rank": [], "rated_mid": [], "score": []}
-        for ev in order:
-            recent = sorted(recent + [entry(ev)])[:k]
-            for rank, (_, mid, score) in enumerate(recent, 1):
-                out["kafka_partition"].append(ev["kafka_partition"])
-                out["kafka_offset"].append(ev["kafka_offset"])
-                out["uid"].append(ev["uid"])
-                out["rank"].append(rank)
-                out["rated_mid"].append(mid)
-                out["score"].append(score)
+        for new_rows, base_rows in users.values():
+            recent = sorted(entry(r) for r in base_rows)[:k]
+            for ev in sorted(new_rows, key=lambda r: (r["arrival"], r["kafka_partition"], r["kafka_offset"])):
+                recent = sorted(recent + [entry(ev)])[:k]
+                for rank, (_, mid, score) in enumerate(recent, 1):
+                    out["kafka_partition"].append(ev["kafka_partition"])
+                    out["kafka_offset"].append(ev["kafka_offset"])
+                    out["uid"].append(ev["uid"])
+                    out["rank"].append(rank)
+                    out["rated_mid"].append(mid)
+                    out["score"].append(score)
         return pa.table({
             "kafka_partition": pa.array(out["kafka_partition"], pa.int32()),
             "kafka_offset": pa.array(out["kafka_offset"], pa.int64()),
@@ -112,7 +120,8 @@ def score_events(batch_events: DataFrame, earlier_events: DataFrame, stored_rece
                              F.lit(None).cast("timestamp").alias("arrival"), F.lit(False).alias("is_new")).unionByName(
         batch_events.select("uid", "mid", "score", "timestamp", F.lit(0).alias("src"), "kafka_partition",
                             "kafka_offset", "arrival", F.lit(True).alias("is_new")))
-    recent = walk_input.groupBy("uid").applyInArrow(_recent_walk(k), RECENT_SCHEMA)
+    bucket = F.pmod(F.xxhash64("uid"), F.lit(WALK_GROUPS)).alias("walk_group")
+    recent = walk_input.groupBy(bucket).applyInArrow(_recent_walk(k), RECENT_SCHEMA)
 
     ev = batch_events.select("kafka_partition", "kafka_offset", "uid", "mid", "arrival")
     neighbours = ev.join(edges.select("mid", "sim_mid", "sim"), "mid")
