@@ -53,7 +53,7 @@ def content_neighbour_lists(spark: SparkSession, folder: str, store: str | None
     """
     lists = neighbour_lists(ct.content_similarities(_movies(spark, folder), 0.6, 50))
     location = table_path(store or work_dir(spark, "content_lists"), "content_movie_recs")
-    write_clustered(lists, location, ["mid"])
+    write_clustered(lists, location, ["mid"], computed=True)
     return spark.read.parquet(location)
 
 
@@ -71,7 +71,7 @@ def content_recs_job(spark: SparkSession, folder: str, store: str | None = None)
     edges_location = table_path(store, "content_edges")
     write_table(ct.similar_by_vector(features, 0.6), edges_location)
     edges = spark.read.parquet(edges_location)
-    write_clustered(neighbour_lists(edges), table_path(store, "content_movie_recs"), ["mid"])
+    write_clustered(neighbour_lists(edges), table_path(store, "content_movie_recs"), ["mid"], computed=True)
     return edges.select("mid", "sim_mid", "sim")
 
 

@@ -99,7 +99,7 @@ def movie_neighbour_lists(spark: SparkSession, folder: str, store: str | None =
     """Factor-cosine neighbour lists, written laid out for lookup by mid."""
     lists = sim.neighbour_lists(sim.item_similarities(load(spark, folder, "movie_factors"), 0.6))
     location = table_path(store or work_dir(spark, "movie_recs"), "movie_recs")
-    write_clustered(lists, location, ["mid"])
+    write_clustered(lists, location, ["mid"], computed=True)
     return spark.read.parquet(location)
 
 
@@ -127,7 +127,7 @@ def offline_recs_job(spark: SparkSession, folder: str, store: str | None = None)
     user_lists = nest_recs(cf.user_recs(users, movies, 20), "uid")
     write_table(user_lists, table_path(store, "user_recs"))
     write_clustered(sim.neighbour_lists(sim.item_similarities(movies, 0.6)),
-                    table_path(store, "movie_recs"), ["mid"])
+                    table_path(store, "movie_recs"), ["mid"], computed=True)
     return flatten_recs(spark.read.parquet(table_path(store, "user_recs")), "uid")
 
 

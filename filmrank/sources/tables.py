@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from filmrank import schemas
+from filmrank.session import materialize
 
 
 class SchemaDriftError(ValueError):
@@ -73,14 +74,20 @@ def write_table(df: DataFrame, location: str, format: str = "parquet", **options
 
 
 def write_clustered(df: DataFrame, location: str, keys: list[str], sort_keys: list[str] | None = None,
-                    num_files: int | None = None) -> None:
+                    num_files: int | None = None, computed: bool = False) -> None:
     """Replace a table, laid out for lookup by ``keys``.
 
     Rows are range partitioned on the keys (plus the sort keys, so one hot
     key may span several files rather than overloading one task), so the
     files cover increasing, disjoint key ranges; each file is sorted.
     Parquet min/max statistics then let a lookup skip all other files.
+
+    Range partitioning samples its input in a separate job first; pass
+    ``computed=True`` when ``df`` is an expensive result (not a plain scan)
+    so it is checkpointed once and the sample reads the checkpoint.
     """
+    if computed:
+        df = materialize(df)
     order = list(keys) + [k for k in (sort_keys or []) if k not in keys]
     # by default one file per input split, so file sizes follow the
     # session's split size (spark.sql.files.maxPartitionBytes) at any scale
