@@ -75,7 +75,7 @@ def content_recs_job(spark: SparkSession, folder: str, store: str | None = None)
     return edges.select("mid", "sim_mid", "sim")
 
 
-# Reference SQL (DuckDB, views named as the stored tables) stating what the
+# Result SQL (DuckDB, views named as the stored tables) stating what the
 # queries above return.  Bucket hashing has no DuckDB counterpart, so the
 # TF-IDF queries are checked against a direct computation instead.
 GENRE_TEXT_SQL = "SELECT mid, name, replace(genres, '|', ' ') AS genres FROM movie_catalog"

@@ -123,7 +123,7 @@ def load_lines(spark: SparkSession, upload: DataFrame, store: str) -> DataFrame:
     return read_documents(spark, location, DOCUMENT_SCHEMA)
 
 
-# Reference SQL (DuckDB, views named as the stored tables) stating what the
+# Result SQL (DuckDB, views named as the stored tables) stating what the
 # queries above return.
 _KIND = "regexp_extract(file_name, '([^/\\\\]*)$', 1)"
 _MOVIE_FIELDS = f"""

@@ -140,7 +140,7 @@ def als_tuning_job(spark: SparkSession, folder: str, ranks=(20, 50, 100), regs=(
     return cf.tune_als(train, test, ranks, regs, max_iter)
 
 
-# Reference SQL (DuckDB, views named as the stored tables) stating what the
+# Result SQL (DuckDB, views named as the stored tables) stating what the
 # queries above return.
 PREDICT_RATINGS_SQL = """
 SELECT p.uid, p.mid, list_dot_product(u.features, m.features) AS prediction

@@ -99,7 +99,7 @@ def live_average_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.groupBy("mid").agg(F.count(F.lit(1)).alias("n"), F.avg("score").alias("avg"))
 
 
-# Reference SQL (DuckDB, views named as the stored tables) stating what the
+# Result SQL (DuckDB, views named as the stored tables) stating what the
 # queries above return.
 _RT = "WITH " + sql_text.REALTIME_CTE + "\n"
 SIMILARITY_EDGES_SQL = """

@@ -1,6 +1,6 @@
-"""Building blocks of the reference SQL that states what each query returns.
+"""Building blocks of the result SQL that states what each query returns.
 
-The reference SQL is plain DuckDB SQL over views named as the stored
+The result SQL is plain DuckDB SQL over views named as the stored
 tables.  These helpers spell the shared parsing rules once: Unicode
 trimming, integer and decimal literals, the validity of a rating message,
 the clean edge table and the per-user history.

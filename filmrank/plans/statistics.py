@@ -138,7 +138,7 @@ def approx_distinct_raters(spark: SparkSession, folder: str) -> DataFrame:
     return st.approx_distinct_raters(_ratings(spark, folder))
 
 
-# Reference SQL (DuckDB, views named as the stored tables) stating what the
+# Result SQL (DuckDB, views named as the stored tables) stating what the
 # queries above return.
 DISTINCT_RATERS_SQL = "SELECT DISTINCT uid FROM movie_ratings"
 DISTINCT_RATED_MOVIES_SQL = "SELECT DISTINCT mid FROM movie_ratings"
