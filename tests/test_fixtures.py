@@ -211,3 +211,38 @@ def test_load_from_raw_files(spark, tmp_path):
     assert [(d.mid, d.tags) for d in docs] == [(7, "Noir|noir")]
     quarantined = spark.read.parquet(str(tmp_path / "store" / "quarantined_lines")).count()
     assert quarantined == 3
+
+
+def test_typed_fields_and_has_genre(spark):
+    from filmrank.functions import typed_fields
+    df = spark.createDataFrame([(" 1 | 31 |2.5| x ",), ("a|31|2.5|x",), ("1|2",)], "v string")
+    got = [tuple(r) for r in df.select(*typed_fields("v", "|", schemas.RATINGS)).collect()]
+    assert got == [(1, 31, 2.5, None), (None, 31, 2.5, None), (1, 2, None, None)]
+    movies = spark.createDataFrame([(1, "Melodrama"), (2, ""), (3, None), (4, "ACTION")], "mid bigint, genres string")
+    hits = sorted(r.mid for r in movies.where(st.has_genre("genres", "drama") | st.has_genre("genres", "Action"))
+                  .collect())
+    assert hits == [1, 4]
+
+
+def test_positive_predictions_and_model_recs(spark):
+    preds = spark.createDataFrame([(1, 1, 0.0), (1, 2, 0.5), (1, 3, -1.0)], "uid bigint, mid bigint, prediction double")
+    assert [r.mid for r in cf.positive_predictions(preds).collect()] == [2]
+    ratings = spark.createDataFrame([(u, m, float((u + m) % 5 + 1), 0) for u in range(1, 6) for m in range(1, 8)],
+                                    schemas.RATINGS)
+    model = cf.train_als(ratings, rank=3, max_iter=3)
+    recs = cf.model_user_recs(model, 4).collect()
+    per_user = {}
+    for r in recs:
+        per_user.setdefault(r.uid, []).append((r.rank, r.score))
+    assert all(len(v) <= 4 and [s for _, s in sorted(v)] == sorted((s for _, s in v), reverse=True)
+               for v in per_user.values())
+
+
+def test_unhashed_term_counts_and_strict_messages(spark):
+    movies = spark.createDataFrame([(1, "Drama|Drama|Comedy")], "mid bigint, genres string")
+    got = {(r.term, r.tf) for r in ct.term_frequencies(movies, None).collect()}
+    assert got == {("drama", 2.0), ("comedy", 1.0)}
+    bad = spark.createDataFrame([("t", 0, 1, None, "1|2|x|3", None)], schemas.RATING_MESSAGES)
+    with pytest.raises(ValueError):
+        parse_rating_events(bad, on_error="fail")
+    assert parse_rating_events(bad).count() == 0
