@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmrank.llm import phrases, substrings
+from filmrank.llm import mixing, phrases, substrings
 from filmrank.llm.tables import read
 
 
@@ -19,3 +19,10 @@ def repeated_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without repeated sequences of 35 words."""
     kept = phrases.remove_repeated_phrases(read(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix takes that weighs the sources 5, 2, 1 in turn."""
+    mixed = mixing.mix_sources(read(spark, folder, "documents").select("doc_id", "source", "text"))
+    return mixed.select("doc_id", F.col("mix_size").alias("size"), F.col("mix_source_size").alias("source_size"),
+                        F.col("mix_target").alias("target"), (F.col("mix_size") * F.col("mix_copies")).alias("taken"))
