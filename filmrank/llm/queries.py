@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmrank.llm import mixing, phrases, substrings
+from filmrank.llm import mixing, phrases, secrets, substrings
 from filmrank.llm.tables import read
 
 
@@ -26,3 +26,18 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     mixed = mixing.mix_sources(read(spark, folder, "documents").select("doc_id", "source", "text"))
     return mixed.select("doc_id", F.col("mix_size").alias("size"), F.col("mix_source_size").alias("source_size"),
                         F.col("mix_target").alias("target"), (F.col("mix_size") * F.col("mix_copies")).alias("taken"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in each document, as kind:start:end; n_live counts those that few owners hold."""
+    docs = read(spark, folder, "documents").select("doc_id", "text", "source")
+    kinds = [kind for kind, *_ in (*secrets.PATTERNS, secrets.BARE)]
+    number = len(secrets.PATTERNS)
+    name = F.array(*map(F.lit, kinds))
+    told = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", F.get(name, x["kind"]), x["start"], x["end"])), ",")
+    count = lambda test: F.size(F.filter("secrets", test)).cast("long")
+    of_kind = lambda kind: count(lambda x: x["kind"] == kind)
+    return secrets.with_secrets(docs, secrets.find_secrets(docs)).select(
+        "doc_id", *[of_kind(k).alias(f"n_{kinds[k]}") for k in range(number)],
+        F.sha2(told(F.filter("secrets", lambda x: x["kind"] < number)), 256).alias("base_sha256"),
+        told(F.col("secrets")).alias("spans"), count(lambda x: x["live"]).alias("n_live"))
