@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmrank.llm import mixing, phrases, secrets, substrings
+from filmrank.llm import mixing, phrases, secrets, substrings, urls
 from filmrank.llm.tables import read
 
 
@@ -41,3 +41,18 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *[of_kind(k).alias(f"n_{kinds[k]}") for k in range(number)],
         F.sha2(told(F.filter("secrets", lambda x: x["kind"] < number)), 256).alias("base_sha256"),
         told(F.col("secrets")).alias("spans"), count(lambda x: x["live"]).alias("n_live"))
+
+
+#: Hosts and paths whose pages are wanted or not.
+URL_RULES = (
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages' addresses to allow: by rule, and where none fits by what the rules say of like paths."""
+    return urls.filter_urls(read(spark, folder, "pages"), URL_RULES)
