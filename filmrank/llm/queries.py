@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmrank.llm import mixing, phrases, secrets, substrings, urls
+from filmrank.llm import decontamination, mixing, phrases, secrets, substrings, urls
 from filmrank.llm.tables import read
 
 
@@ -56,3 +56,11 @@ URL_RULES = (
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which pages' addresses to allow: by rule, and where none fits by what the rules say of like paths."""
     return urls.filter_urls(read(spark, folder, "pages"), URL_RULES)
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold ten consecutive words of a benchmark item, and how much of them does."""
+    found = decontamination.find_benchmark(read(spark, folder, "documents"), read(spark, folder, "benchmark"), carry=["doc_id"])
+    items = F.array_sort(F.array_distinct("matches.item"))
+    return found.select("doc_id", "n_words", "n_hit", F.size(items).cast("long").alias("n_items"),
+                        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
