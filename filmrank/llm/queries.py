@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmrank.llm import decontamination, mixing, phrases, secrets, substrings, urls
+from filmrank.llm import decontamination, fingerprints, mixing, phrases, secrets, substrings, urls
 from filmrank.llm.tables import read
 
 
@@ -64,3 +64,8 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     items = F.array_sort(F.array_distinct("matches.item"))
     return found.select("doc_id", "n_words", "n_hit", F.size(items).cast("long").alias("n_items"),
                         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint, and how near it stays to a half-edited text and to the next document."""
+    return fingerprints.fingerprint_edits(read(spark, folder, "documents"))
