@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmrank.llm import decontamination, fingerprints, mixing, phrases, secrets, substrings, urls
+from filmrank.llm import decontamination, fingerprints, mixing, phrases, secrets, substrings, toxicity, urls
 from filmrank.llm.tables import read
 
 
@@ -69,3 +69,13 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint, and how near it stays to a half-edited text and to the next document."""
     return fingerprints.fingerprint_edits(read(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, learned from three quarters of the labels; the others are held out."""
+    docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = toxicity.learn(toxicity.sample_labels(docs, labels.where(~held_out)))
+    scored = toxicity.score_toxicity(docs, model, carry=["doc_id"])
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.3).cast("int").alias("predicted"),
+                         F.col("toxicity_evidence").alias("evidence"))
