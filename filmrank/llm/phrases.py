@@ -118,7 +118,7 @@ def remove_repeated_phrases(docs: DataFrame, window: int = WINDOW, phrase: int =
     documents of their own, and other columns are ignored.  Returns doc_id,
     n_words, n_removed and kept (the remaining words, joined by one space).
     """
-    keyed = repeats.keyed(docs)
+    keyed = repeats.keyed_texts(docs)
     units = repeats.Units(window, phrase, _words)
     spans = repeats.repeated_spans(keyed, units, compare)
     return (keyed.join(spans, repeats.same_text(keyed, spans), "left").select(keyed.doc, keyed.text, spans.spans)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmrank.llm import decontamination, fingerprints, mixing, phrases, secrets, substrings, toxicity, urls
+from filmrank.llm import decontamination, fingerprints, mixing, near_dedup, phrases, secrets, substrings, toxicity, urls
 from filmrank.llm.tables import read
 
 
@@ -79,3 +79,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = toxicity.score_toxicity(docs, model, carry=["doc_id"])
     return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.3).cast("int").alias("predicted"),
                          F.col("toxicity_evidence").alias("evidence"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-equal texts each document is in, and the one of each that is kept."""
+    found = near_dedup.near_duplicates(read(spark, folder, "documents"))
+    return found.select(F.col("doc").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), F.col("doc").eqNullSafe(F.col("component")).alias("kept"))

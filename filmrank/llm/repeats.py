@@ -176,7 +176,7 @@ def _compare(units: Units, compare):
 def repeated_spans(docs: DataFrame, units: Units, compare) -> DataFrame:
     """Spans of every text that are covered by repeated windows.
 
-    ``docs`` has the columns doc, text_hash and text, see :func:`keyed`.
+    ``docs`` has the columns doc, text_hash and text, see :func:`keyed_texts`.
     ``compare`` takes a table of surroundings (doc, text_hash, start, left,
     codes) and returns rows of it with the first and last window, counted from
     the surroundings' start, of each run of repeated windows.
@@ -214,7 +214,7 @@ def repeated_spans(docs: DataFrame, units: Units, compare) -> DataFrame:
             .agg(F.collect_list(F.struct("start", "end")).alias("spans")))
 
 
-def keyed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def keyed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """doc, text_hash and text: the id alone may be null or stand for several texts."""
     return docs.select(F.col(id_col).alias("doc"), F.xxhash64(F.coalesce(text_col, F.lit(""))).alias("text_hash"), F.col(text_col).alias("text"))
 

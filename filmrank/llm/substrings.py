@@ -101,7 +101,7 @@ def remove_repeated_strings(docs: DataFrame, window: int = WINDOW, phrase: int =
     ignored.  Returns doc_id, n_bytes, n_removed, n_spans (runs removed) and kept
     (the remaining bytes, which may start or end inside a character).
     """
-    keyed = repeats.keyed(docs)
+    keyed = repeats.keyed_texts(docs)
     units = repeats.Units(window, phrase, _bytes)
     spans = repeats.repeated_spans(keyed, units, compare)
     return (keyed.join(spans, repeats.same_text(keyed, spans), "left").select(keyed.doc, keyed.text, spans.spans)
