@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmrank.llm import decontamination, fingerprints, mixing, near_dedup, phrases, secrets, substrings, toxicity, urls
+from filmrank.llm import decontamination, fingerprints, mixing, near_dedup, pages, phrases, secrets, substrings, toxicity, urls
 from filmrank.llm.tables import read
 
 
@@ -85,3 +85,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-equal texts each document is in, and the one of each that is kept."""
     found = near_dedup.near_duplicates(read(spark, folder, "documents"))
     return found.select(F.col("doc").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), F.col("doc").eqNullSafe(F.col("component")).alias("kept"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return pages.extract_text(read(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
