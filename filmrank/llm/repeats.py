@@ -28,7 +28,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmrank.llm import text
@@ -216,7 +216,11 @@ def repeated_spans(docs: DataFrame, units: Units, compare) -> DataFrame:
 
 def keyed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """doc, text_hash and text: the id alone may be null or stand for several texts."""
-    return docs.select(F.col(id_col).alias("doc"), F.xxhash64(F.coalesce(text_col, F.lit(""))).alias("text_hash"), F.col(text_col).alias("text"))
+    return docs.select(F.col(id_col).alias("doc"), text_hash(F.col(text_col)).alias("text_hash"), F.col(text_col).alias("text"))
+
+
+def text_hash(column: Column) -> Column:
+    return F.xxhash64(F.coalesce(column, F.lit("")))
 
 
 def same_text(a: DataFrame, b: DataFrame):
