@@ -92,7 +92,7 @@ def _anchor_batches(units: Units):
                 codes, bounds = units.codes(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i])
                 at, hashes, around = anchors(codes, bounds, units)
                 doc = np.searchsorted(bounds, at, "right") - 1
-                rows = batch.slice(i, j - i).take(pa.array(doc))
+                rows = batch.select(["doc", "text_hash"]).slice(i, j - i).take(pa.array(doc))
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc"), rows.column("text_hash"), pa.array((at - bounds[doc]).astype(np.int32)),
                      pa.array(hashes.view(np.int64)), pa.array(around.view(np.int64))],
@@ -128,7 +128,7 @@ def _surroundings(units: Units):
                         row.append(busy[fits])
                 group, row = np.concatenate(group), np.concatenate(row)
                 pieces = [codes[x:y].tobytes() for x, y in zip(left[row], right[row])]
-                rows = batch.slice(i, j - i).take(pa.array(doc[row]))
+                rows = batch.select(["doc", "text_hash"]).slice(i, j - i).take(pa.array(doc[row]))
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc"), rows.column("text_hash"), pa.array(group, pa.int64()),
                      pa.array((left - bounds[doc])[row].astype(np.int32)), pa.array((at - left)[row].astype(np.int32)),

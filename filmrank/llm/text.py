@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes hashed at once; bounds the temporary arrays for texts of any length.
-PIECE = 1 << 20
+PIECE = 1 << 18
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
