@@ -61,16 +61,20 @@ class PrefixHashes:
             self.sums.append(sums % PRIME)
 
     def spans(self, start, end):
-        """Hashes of the bytes from start to end, for numbers or arrays."""
+        """Hashes of the bytes from each start to its end."""
         one, two = (_reduce((s[end] + PRIME - s[start]) * down[start]) for s, (_, down) in zip(self.sums, self._tables))
         return one << np.uint64(31) | two
 
+    def span(self, start: int, end: int) -> tuple[int, ...]:
+        """Hashes of one span, by each base."""
+        return tuple((int(s[end]) - int(s[start])) * int(down[start]) % int(PRIME) for s, (_, down) in zip(self.sums, self._tables))
+
     def common_extension(self, at: int, other: PrefixHashes, there: int) -> int:
         """Bytes that this text from ``at`` and the other from ``there`` have in common."""
         low, high = 0, min(self.size - at, other.size - there)
         while low < high:
             half = (low + high + 1) // 2
-            if self.spans(at, at + half) == other.spans(there, there + half):
+            if self.span(at, at + half) == other.span(there, there + half):
                 low = half
             else:
                 high = half - 1
