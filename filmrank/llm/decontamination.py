@@ -83,8 +83,10 @@ def _sortable(codes: np.ndarray) -> np.ndarray:
 
 
 def _flat(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    end = np.cumsum([len(w) for w in words], dtype=np.int64)
-    return np.frombuffer(b"".join(words), np.uint8), np.concatenate([[0], end[:-1]]).astype(np.int64), end
+    """Bytes of all words end to end, and where each starts and ends."""
+    size = np.array([len(w) for w in words], np.int64)
+    end = np.cumsum(size)
+    return np.frombuffer(b"".join(words), np.uint8), end - size, end
 
 
 def _mark(broadcast, kept: list[str]):
