@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from filmrank.functions.vectors import common_width, dot, dot_unrolled
+from filmrank.functions.vectors import dot
 from filmrank.operators.blocks import id_product, top_products
 from filmrank.operators.ranking import rank_within
 from filmrank.session import materialize, shared_dir
@@ -23,6 +23,15 @@ RANK, MAX_ITER, REG, SEED = 50, 5, 0.01, 42
 USER_RECS_K = 20
 
 
+def als_blocks(rows: int, cores: int) -> int:
+    """Blocks of users, and of items, that a fit over ``rows`` ratings works on at once.
+
+    Two for each core if each gets 50,000 ratings, and more where a block
+    would exceed five million; small fits keep Spark's 10.
+    """
+    return max(10, min(2 * cores, rows // 50_000), -(-rows // 5_000_000))
+
+
 def train_als(ratings: DataFrame, rank: int = RANK, max_iter: int = MAX_ITER, reg: float = REG,
               seed: int = SEED, checkpoint_interval: int = 10) -> ALSModel:
     """Explicit-feedback matrix factorisation on ``(uid, mid, score)``.
@@ -32,7 +41,8 @@ def train_als(ratings: DataFrame, rank: int = RANK, max_iter: int = MAX_ITER, re
     iterations and survive lost executors.
     """
     shared_dir(ratings.sparkSession)
-    als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, userCol="uid", itemCol="mid",
+    blocks = als_blocks(ratings.count(), ratings.sparkSession.sparkContext.defaultParallelism)
+    als = ALS(numUserBlocks=blocks, numItemBlocks=blocks, rank=rank, maxIter=max_iter, regParam=reg, seed=seed, userCol="uid", itemCol="mid",
               ratingCol="score", nonnegative=False, implicitPrefs=False,
               coldStartStrategy="drop", checkpointInterval=checkpoint_interval)
     data = ratings.select(F.col("uid").cast("int").alias("uid"), F.col("mid").cast("int").alias("mid"),
@@ -60,9 +70,7 @@ def predict(users: DataFrame, items: DataFrame, pairs: DataFrame) -> DataFrame:
     u = users.select("uid", F.col("features").alias("uf"))
     m = items.select("mid", F.col("features").alias("mf"))
     joined = pairs.join(u, "uid").join(m, "mid")
-    width = common_width((u, "uf"), (m, "mf"))
-    product = dot_unrolled("uf", "mf", width) if width is not None and width <= 256 else dot("uf", "mf")
-    return joined.withColumn("prediction", product).drop("uf", "mf")
+    return joined.withColumn("prediction", dot("uf", "mf")).drop("uf", "mf")
 
 
 def predict_distinct_pairs(ratings: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:

@@ -98,6 +98,15 @@ def genre_matches(movies: DataFrame, genres=DEFAULT_GENRES) -> DataFrame:
     return match_genres(movies.select("mid", "genres"), genres).select("genre", "mid")
 
 
+def genre_top_movies_min_count(movies: DataFrame, ratings: DataFrame, least: int = 100, genres=DEFAULT_GENRES,
+                               k: int = 10) -> DataFrame:
+    """Best ``k`` movies per genre among those with at least ``least`` ratings, with their count."""
+    scores = ratings.groupBy("mid").agg(F.avg("score").alias("score"), F.count("*").alias("count")).where(F.col("count") >= least)
+    matched = match_genres(movies.select("mid", "genres").join(scores, "mid"), genres, label="genres_label")
+    ranked = rank_within(matched, ["genres_label"], [F.col("score").desc(), F.col("mid")], k)
+    return ranked.select(F.col("genres_label").alias("genres"), F.col("rank").cast("int"), "mid", "score", "count")
+
+
 def genre_top_movies(movies: DataFrame, ratings: DataFrame, genres=DEFAULT_GENRES,
                      k: int = 10) -> DataFrame:
     """Best ``k`` rated catalogue movies per genre by mean score (ties: lower mid)."""
@@ -127,12 +136,12 @@ def monthly_counts_sql(spark: SparkSession, ratings: DataFrame) -> DataFrame:
     return spark.sql(MONTHLY_COUNTS_QUERY)
 
 
-def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_raters(ratings: DataFrame, log_size: int = 14) -> DataFrame:
     """Approximate number of distinct users per movie.
 
-    HyperLogLog++ sketches merge map-side, so a movie with a tenth of all
-    ratings costs one sketch per map task.  At 1% relative standard error
-    a 5% deviation is five standard errors away, and small counts are
-    counted almost exactly by the sketch's linear-counting range.
+    Sketches merge map-side, so a movie with a tenth of all ratings costs one
+    sketch per map task, and a movie with few ratings costs a few bytes.  With
+    ``2 ** 14`` slots the standard error is below 1%, so a deviation of 5% is
+    over five standard errors away.
     """
-    return ratings.groupBy("mid").agg(F.approx_count_distinct("uid", rsd).alias("approx_raters"))
+    return ratings.groupBy("mid").agg(F.hll_sketch_estimate(F.hll_sketch_agg("uid", log_size)).alias("approx_raters"))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from filmrank import schemas
 from filmrank.plans import sql_text
 from filmrank.operators.tags import movie_tags, search_documents as build_documents
-from filmrank.session import table_path, work_dir
+from filmrank.session import shared_dir, table_path, work_dir
 from filmrank.sources import uploads
 from filmrank.sources.lists import read_recent_ratings
 from filmrank.sources.messages import malformed_messages as bad_messages, parse_rating_events
@@ -74,6 +75,23 @@ def search_documents(spark: SparkSession, folder: str, store: str | None = None)
     return read_documents(spark, location, DOCUMENT_SCHEMA)
 
 
+def movie_recs_lookup(spark: SparkSession, folder: str, mid: int | None = None) -> DataFrame:
+    """The stored list of similar movies of one movie, read from a table laid out by movie.
+
+    The lookup filters on ``mid``, so it skips the files that can't hold it.
+    Without a ``mid`` it is for the most rated movie that has a list.
+    """
+    location = table_path(shared_dir(spark), "filmrank-tables/neighbours_by_movie")
+    neighbours = load(spark, folder, "movie_neighbours")
+    write_clustered(neighbours, location, ["mid"], num_files=max(8, neighbours.rdd.getNumPartitions()))
+    if mid is None:
+        listed = neighbours.where(F.size("recs") > 0).select("mid")
+        top = (load(spark, folder, "movie_ratings").groupBy("mid").count().join(listed, "mid", "left_semi")
+               .orderBy(F.desc("count"), "mid").first())
+        mid = top["mid"] if top else None
+    return spark.read.schema(neighbours.schema).parquet(location).where(F.col("mid") == F.lit(mid).cast("bigint"))
+
+
 def ratings_clustered_by_user(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Rewrite stored ratings in files of increasing, disjoint uid ranges."""
     location = table_path(store or work_dir(spark, "clustered"), "ratings_by_user")
@@ -205,3 +223,7 @@ lists AS (SELECT mid, string_agg(tag, '|' ORDER BY tag) AS tags FROM (SELECT DIS
           WHERE tag <> '' GROUP BY mid)
 SELECT m.mid, m.name, m.descri, m.timelong, m.issue, m.shoot, m.language, m.genres, m.actors, m.directors, l.tags
 FROM movies m LEFT JOIN lists l ON l.mid = m.mid"""
+MOVIE_RECS_LOOKUP_SQL = """
+SELECT mid, recs FROM movie_neighbours WHERE mid = (
+  SELECT r.mid FROM movie_ratings r WHERE r.mid IN (SELECT mid FROM movie_neighbours WHERE len(recs) > 0)
+  GROUP BY r.mid ORDER BY count(*) DESC, r.mid LIMIT 1)"""

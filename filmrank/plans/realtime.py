@@ -17,13 +17,13 @@ from filmrank.sources.tables import load
 
 
 def _events(spark, folder):
-    """Valid rating events, parsed and deduplicated once per job."""
-    return materialize(parse_rating_events(load(spark, folder, "rating_messages")).drop("event_time"))
+    """Valid rating events, one per message."""
+    return parse_rating_events(load(spark, folder, "rating_messages")).drop("event_time")
 
 
 def _edges(spark, folder):
-    """Clean directed edges, built once per job."""
-    return materialize(rt.clean_edges(load(spark, folder, "movie_neighbours")))
+    """Clean directed edges."""
+    return rt.clean_edges(load(spark, folder, "movie_neighbours"))
 
 
 def _ratings(spark, folder):
@@ -58,13 +58,13 @@ def event_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 def unseen_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """Neighbours of each user's newest streamed movie that they have not rated."""
-    events = _events(spark, folder)
+    events = materialize(_events(spark, folder))
     history = rt.rating_history(_ratings(spark, folder), events)
     return rt.unseen_neighbours(rt.latest_events(events), history, _edges(spark, folder))
 
 
 def _parts(spark, folder):
-    return rt.realtime_parts(_events(spark, folder), _ratings(spark, folder), _edges(spark, folder))
+    return rt.realtime_parts(materialize(_events(spark, folder)), _ratings(spark, folder), materialize(_edges(spark, folder)))
 
 
 def top_candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +89,7 @@ def priority_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def realtime_recs(spark: SparkSession, folder: str) -> DataFrame:
     """Ranked real-time recommendations of every user with a rating event."""
-    return rt.realtime_recs(_events(spark, folder), _ratings(spark, folder), _edges(spark, folder))
+    return rt.realtime_recs(materialize(_events(spark, folder)), _ratings(spark, folder), materialize(_edges(spark, folder)))
 
 
 def live_average_scores(spark: SparkSession, folder: str) -> DataFrame:

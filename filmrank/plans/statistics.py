@@ -84,6 +84,11 @@ def genre_top_movies(spark: SparkSession, folder: str) -> DataFrame:
     return st.genre_top_movies(_movies(spark, folder), _ratings(spark, folder))
 
 
+def genre_top_movies_min_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Best 10 movies per genre among those with 100 ratings or more, so that a few ratings can't top a genre."""
+    return st.genre_top_movies_min_count(_movies(spark, folder), _ratings(spark, folder))
+
+
 def sql_rating_views(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly counts answered in SQL over the registered views and function."""
     return st.monthly_counts_sql(spark, _ratings(spark, folder))
@@ -168,6 +173,12 @@ SELECT genres, rank, mid, score FROM (
   FROM ({MOVIES_WITH_SCORES_SQL}) m JOIN ({GENRE_LIST_SQL}) g
     ON length(m.genres) > 0 AND contains(lower(m.genres), lower(g.genre))
 ) WHERE rank <= 10"""
+GENRE_TOP_MOVIES_MIN_COUNT_SQL = f"""
+SELECT genres, CAST(rank AS INT) AS rank, mid, score, count FROM (
+  SELECT g.genre AS genres, m.mid, r.score, r.count, row_number() OVER (PARTITION BY g.genre ORDER BY r.score DESC, m.mid) AS rank
+  FROM movie_catalog m JOIN (SELECT mid, avg(score) AS score, count(*) AS count FROM movie_ratings GROUP BY mid HAVING count(*) >= 100) r USING (mid)
+  JOIN ({GENRE_LIST_SQL}) g ON contains(lower(m.genres), lower(g.genre))
+) WHERE rank <= 10"""
 STATISTICS_JOB_SQL = GENRE_TOP_MOVIES_SQL
 CATALOG_TYPED_READ_SQL = ("SELECT mid, name, descri, timelong, issue, shoot, language, genres, actors, directors "
                           "FROM movie_catalog")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -19,7 +20,7 @@ DEFAULT_CONF = {
 
 # Local sessions run driver and executors in one JVM: give it room.
 LOCAL_CONF = {
-    "spark.driver.memory": "16g",
+    "spark.driver.memory": "8g",
 }
 
 
@@ -43,14 +44,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job tables.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set -- a local session, as in tests -- a fresh
-    local folder is created and registered as the checkpoint folder.
+    When neither is set, a local session gets a fresh local folder, which is
+    registered as the checkpoint folder; on a cluster that is an error.
     """
     sc = spark.sparkContext
     folder = sc.getCheckpointDir()
     if not folder:
         folder = sc.getConf().get("spark.checkpoint.dir") or spark.conf.get("spark.checkpoint.dir", None)
         if not folder:
+            if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
             folder = tempfile.mkdtemp(prefix="filmrank-")
         sc.setCheckpointDir(folder)
         folder = sc.getCheckpointDir() or folder

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from filmrank.functions.text import clean_text, decimal_value, integer_value
 
-KEY_PATTERN = r"^uid:([0-9]+)$"
+KEY_PATTERN = r"^uid:([0-9]+)\z"
 
 
 def read_recent_ratings(lists: DataFrame, k: int = 20) -> DataFrame:

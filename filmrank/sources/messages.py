@@ -61,6 +61,10 @@ def _message_reason() -> Column:
              .when(F.col("timestamp").isNull(), "timestamp is not an integer"))
 
 
+#: The last full second that fits a timestamp of microseconds.
+LAST_SECOND = (2**63 - 1) // 1_000_000
+
+
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Parse every message once: typed fields plus ``reason`` (null when valid)."""
     return _message_fields(messages).withColumn("reason", _message_reason())
@@ -69,6 +73,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
 def parse_rating_events(messages: DataFrame, dedupe: bool = True, on_error: str = "drop") -> DataFrame:
     """Typed rating events of the valid messages, one per partition and offset.
 
+    ``event_time`` is null for a second that no timestamp can hold.
     ``on_error="drop"`` (the default, as for streams) skips malformed
     messages -- list them with :func:`malformed_messages`;
     ``on_error="fail"`` raises on the first one (batch input only).
@@ -82,7 +87,7 @@ def parse_rating_events(messages: DataFrame, dedupe: bool = True, on_error: str
         raise ValueError("on_error must be 'fail' or 'drop'")
     parsed = classify_messages(messages).where(F.col("reason").isNull()).select(
         "kafka_partition", "kafka_offset", "uid", "mid", "score", "timestamp",
-        F.timestamp_seconds(F.col("timestamp")).alias("event_time"))
+        F.when(F.col("timestamp").between(-LAST_SECOND, LAST_SECOND), F.timestamp_seconds("timestamp")).alias("event_time"))
     return parsed.dropDuplicates(MESSAGE_ID) if dedupe else parsed
 
 

@@ -77,24 +77,30 @@ def write_clustered(df: DataFrame, location: str, keys: list[str], sort_keys: li
                     num_files: int | None = None, computed: bool = False) -> None:
     """Replace a table, laid out for lookup by ``keys``.
 
-    Rows are range partitioned on the keys (plus the sort keys, so one hot
-    key may span several files rather than overloading one task), so the
-    files cover increasing, disjoint key ranges; each file is sorted.
-    Parquet min/max statistics then let a lookup skip all other files.
-
-    Range partitioning samples its input in a separate job first; pass
-    ``computed=True`` when ``df`` is an expensive result (not a plain scan)
-    so it is checkpointed once and the sample reads the checkpoint.
+    Rows are range partitioned on the keys, so the files cover increasing,
+    disjoint key ranges; each file is sorted.  Only a key with more rows than
+    a file holds is split, by its sort keys.  Parquet min/max statistics then
+    let a lookup skip all other files.
+
+    The layout reads its input several times; pass ``computed=True`` when
+    ``df`` is an expensive result (not a plain scan) so it is checkpointed
+    once and read from there.
     """
     if computed:
         df = materialize(df)
-    order = list(keys) + [k for k in (sort_keys or []) if k not in keys]
+    inner = [k for k in (sort_keys or []) if k not in keys]
     # by default one file per input split, so file sizes follow the
     # session's split size (spark.sql.files.maxPartitionBytes) at any scale
-    n = num_files or max(1, df.rdd.getNumPartitions())
-    (df.repartitionByRange(int(n), *order)
-       .sortWithinPartitions(*order)
-       .write.mode("overwrite").parquet(location))
+    n = int(num_files or max(1, df.rdd.getNumPartitions()))
+    laid_out = df
+    if inner and n > 1:
+        # keys with more than 1 / n of all rows are fewer than n
+        large = df.groupBy(*keys).count().where(F.col("count") * n > df.count()).select(*keys, F.lit(True).alias("large_key"))
+        laid_out = df.join(F.broadcast(large), keys, "left")
+    split = [F.when(F.col("large_key"), F.col(k)) for k in inner] if laid_out is not df else []
+    (laid_out.repartitionByRange(n, *keys, *split)
+     .sortWithinPartitions(*keys, *inner).select(df.columns)
+     .write.mode("overwrite").parquet(location))
 
 
 def assert_unique(df: DataFrame, key: str, what: str) -> None:

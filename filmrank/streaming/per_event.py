@@ -128,12 +128,11 @@ def score_events(batch_events: DataFrame, earlier_events: DataFrame, stored_rece
     seen_before = (stored_seen.join(users, "uid", "left_semi").select("uid", "mid")
                    .unionByName(earlier.select("uid", "mid")).select("uid", F.col("mid").alias("sim_mid")))
     unseen = neighbours.join(seen_before, ["uid", "sim_mid"], "left_anti")
-    same_batch = batch_events.select("uid", F.col("mid").alias("sim_mid"), F.col("arrival").alias("a2"),
-                                     F.col("kafka_partition").alias("p2"), F.col("kafka_offset").alias("o2"))
-    earlier_in_batch = (F.col("a2") < F.col("arrival")) | (
-        (F.col("a2") == F.col("arrival")) & (F.struct("p2", "o2") <= F.struct("kafka_partition", "kafka_offset")))
-    unseen = unseen.join(same_batch, ["uid", "sim_mid"], "left").where(
-        F.col("a2").isNull() | ~earlier_in_batch).drop("a2", "p2", "o2").distinct()
+    # a movie counts as rated from the user's first event on it in this batch
+    first = batch_events.groupBy("uid", F.col("mid").alias("sim_mid")).agg(
+        F.min(F.struct("arrival", "kafka_partition", "kafka_offset")).alias("first"))
+    unseen = unseen.join(first, ["uid", "sim_mid"], "left").where(
+        F.col("first").isNull() | (F.col("first") > F.struct("arrival", "kafka_partition", "kafka_offset"))).drop("first")
     candidates = rank_within(unseen, ["kafka_partition", "kafka_offset"],
                              [F.col("sim").desc(), F.col("sim_mid")], n)
 
