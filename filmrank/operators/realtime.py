@@ -194,13 +194,17 @@ def score_users(events: DataFrame, stored_recent: DataFrame, stored_seen: DataFr
 
     ``stored_recent`` must hold at least each user's ``k`` newest stored
     ratings (``uid, mid, score, timestamp``); ``stored_seen`` every stored
-    ``(uid, mid)`` of the users.  Neither has to cover other users, so a
-    streaming job can keep both pre-cut per user and read only the users of
-    one micro-batch.
+    ``(uid, mid)`` of the users.  Neither has to cover other users.
     """
     latest = latest_events(events)
     recent = recent_ratings(rating_history(stored_recent, events), k)
     seen = stored_seen.select("uid", "mid").unionByName(events.select("uid", "mid"))
+    return score_latest(latest, recent, seen, edges, n, threshold)
+
+
+def score_latest(latest: DataFrame, recent: DataFrame, seen: DataFrame, edges: DataFrame,
+                 n: int = CANDIDATES_N, threshold: float = SCORING_THRESHOLD) -> DataFrame:
+    """Recommendations from each user's newest event, recent ratings and rated movies."""
     candidates = top_candidates(latest, seen, edges, n)
     evidence = candidate_evidence(candidates, recent, filter_similar(edges, threshold))
     return rank_recs(priority_scores(evidence, threshold))

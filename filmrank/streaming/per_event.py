@@ -12,10 +12,11 @@ Per micro-batch:
 * new events are recorded once in the history (redeliveries are skipped);
 * each affected user's 20 newest ratings before this batch come from one
   per-user top-k over stored ratings and earlier events;
-* each user's events of this batch -- bounded by the micro-batch size --
-  are walked in arrival order, updating a 20-entry recent list, so each
-  event's recent ratings cost ``O(20)``; users are grouped by a hash bucket
-  so the walk runs in a fixed number of Python calls;
+* each user's events of this batch are cut into chunks of bounded size and
+  walked in arrival order, updating a 20-entry recent list, so each event's
+  recent ratings cost ``O(20)``; a chunk starts from the 20 newest ratings of
+  each chunk before it, so chunks of one user run side by side, and the number
+  of groups they are walked in follows the number of events;
 * candidates are the 20 strongest neighbours of ``m`` that u has not rated
   before the event: stored and earlier-batch ratings are removed by an
   anti-join, ratings earlier in this batch by an equi-join on
@@ -30,7 +31,7 @@ import sys
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -60,13 +61,13 @@ RECENT_SCHEMA = T.StructType([
 ])
 
 
-WALK_GROUPS = 64
+WALK_EVENTS = 2000
 
 
 def _recent_walk(k: int):
     """Walk each user's events in arrival order, emitting each event's k newest ratings.
 
-    A group holds the users of one hash bucket; each user is walked on its
+    A group holds some chunks of users' events; each chunk is walked on its
     own, so a group's work is linear in its rows.
     """
     def walk(key: tuple, table: pa.Table) -> pa.Table:
@@ -75,11 +76,11 @@ def _recent_walk(k: int):
         def entry(row):
             return ((-row["timestamp"], row["src"], -(row["kafka_partition"] or 0), -(row["kafka_offset"] or 0),
                      row["mid"], row["score"]), row["mid"], row["score"])
-        users = {}
+        chunks = {}
         for row in table.to_pylist():
-            users.setdefault(row["uid"], ([], []))[0 if row["is_new"] else 1].append(row)
+            chunks.setdefault((row["uid"], row["chunk"]), ([], []))[0 if row["is_new"] else 1].append(row)
         out = {"kafka_partition": [], "kafka_offset": [], "uid": [], "rank": [], "rated_mid": [], "score": []}
-        for new_rows, base_rows in users.values():
+        for new_rows, base_rows in chunks.values():
             recent = sorted(entry(r) for r in base_rows)[:k]
             for ev in sorted(new_rows, key=lambda r: (r["arrival"], r["kafka_partition"], r["kafka_offset"])):
                 recent = sorted(recent + [entry(ev)])[:k]
@@ -103,25 +104,33 @@ def _recent_walk(k: int):
 
 def score_events(batch_events: DataFrame, earlier_events: DataFrame, stored_recent: DataFrame,
                  stored_seen: DataFrame, edges: DataFrame, k: int = rt.RECENT_K, n: int = rt.CANDIDATES_N,
-                 threshold: float = rt.SCORING_THRESHOLD) -> DataFrame:
+                 threshold: float = rt.SCORING_THRESHOLD, walk_events: int = WALK_EVENTS) -> DataFrame:
     """Each event's list, scored with the history consumed up to that event.
 
     ``batch_events`` are this micro-batch's new events with an ``arrival``
     column; ``earlier_events`` are the events consumed before it;
     ``stored_recent`` holds at least each user's ``k`` newest stored
     ratings and ``stored_seen`` their stored ``(uid, mid)`` pairs.
+    ``walk_events`` is the most events of a user that one task walks in a row.
     Returns ``(kafka_partition, kafka_offset, uid, recs)``, one row per event.
     """
     users = batch_events.select("uid").distinct()
     earlier = earlier_events.join(users, "uid", "left_semi")
     before = rt.rating_history(stored_recent.join(users, "uid", "left_semi"), earlier)
     base = rt.recent_ratings_rows(before, k)
-    walk_input = base.select("uid", "mid", "score", "timestamp", "src", "kafka_partition", "kafka_offset",
-                             F.lit(None).cast("timestamp").alias("arrival"), F.lit(False).alias("is_new")).unionByName(
-        batch_events.select("uid", "mid", "score", "timestamp", F.lit(0).alias("src"), "kafka_partition",
-                            "kafka_offset", "arrival", F.lit(True).alias("is_new")))
-    bucket = F.pmod(F.xxhash64("uid"), F.lit(WALK_GROUPS)).alias("walk_group")
-    recent = walk_input.groupBy(bucket).applyInArrow(_recent_walk(k), RECENT_SCHEMA)
+    arrival = Window.partitionBy("uid").orderBy("arrival", "kafka_partition", "kafka_offset")
+    events = batch_events.withColumn("src", F.lit(0)).withColumn(
+        "chunk", F.floor((F.row_number().over(arrival) - 1) / walk_events))
+    chunks = events.select("uid", "chunk").distinct()
+    rated = ["uid", "chunk", "mid", "score", "timestamp", "src", "kafka_partition", "kafka_offset"]
+    newest = rank_within(events.select(*rated), ["uid", "chunk"], rt.recency_order(), k).withColumnRenamed("chunk", "before")
+    carried = newest.join(chunks, "uid").where(F.col("before") < F.col("chunk"))
+    start = base.join(chunks, "uid").select(*rated).unionByName(carried.select(*rated))
+    walk_input = start.select("*", F.lit(None).cast("timestamp").alias("arrival"), F.lit(False).alias("is_new")).unionByName(
+        events.select(*rated, "arrival", F.lit(True).alias("is_new")))
+    groups = 1 + batch_events.count() // walk_events
+    group = F.pmod(F.xxhash64("uid", "chunk"), F.lit(groups)).alias("walk_group")
+    recent = walk_input.groupBy(group).applyInArrow(_recent_walk(k), RECENT_SCHEMA)
 
     ev = batch_events.select("kafka_partition", "kafka_offset", "uid", "mid", "arrival")
     neighbours = ev.join(edges.select("mid", "sim_mid", "sim"), "mid")
@@ -178,7 +187,7 @@ def start_per_event_job(stream: DataFrame, store: sr.StreamStore, ratings: DataF
             lists.write.mode("overwrite").parquet(f"{store.folder}/event_recs/batch_id={batch_id}")
         finally:
             current.unpersist()
-    return sr.start_batches(stream, handler, store, available_now, compact_every=None)
+    return sr.start_batches(stream, handler, store.checkpoint, available_now)
 
 
 def read_event_recs(spark, store: sr.StreamStore) -> DataFrame:

@@ -71,6 +71,25 @@ def test_rated_again_in_one_batch_stays_rated(spark):
     assert [r.mid for r in {r.kafka_offset: r.recs for r in lists.collect()}[1]] == [30]
 
 
+def test_long_runs_of_events_are_walked_in_chunks(spark):
+    at = datetime.datetime(2026, 6, 1)
+    # arrival order differs from the order of the ratings' own times
+    events = spark.createDataFrame(
+        [(0, i, 1 + i % 4 // 3, i * 7 % 12, 1.0 + i % 5, i * 5 % 17, at + datetime.timedelta(seconds=i)) for i in range(40)],
+        "kafka_partition int, kafka_offset long, uid long, mid long, score double, timestamp long, arrival timestamp")
+    none = events.where("false")
+    edges = spark.createDataFrame([(a, b, 0.71 + (a * b % 20) / 100) for a in range(30) for b in range(30) if a != b],
+                                  "mid long, sim_mid long, sim double")
+    stored = spark.createDataFrame([(1, 25, 2.0, 9), (2, 26, 5.0, 3)], "uid long, mid long, score double, timestamp long")
+
+    def lists(walk_events):
+        found = per_event.score_events(events, none.drop("arrival"), stored, stored.select("uid", "mid"), edges, k=4, walk_events=walk_events)
+        return {r.kafka_offset: [(e.mid, round(e.score, 9)) for e in r.recs] for r in found.collect()}
+    whole = lists(1000)
+    assert len(whole) == 40 and all(whole.values())
+    assert lists(3) == whole
+
+
 def test_fit_blocks_follow_rows_and_cores():
     assert als_blocks(1000, 8) == 10
     assert als_blocks(10_000_000, 64) == 128
