@@ -15,6 +15,8 @@ from filmrank.llm.tables import Scratch, read
 
 #: Score from which a document is toxic.
 TOXIC = 0.3
+#: Percent of their shingles that near-equal texts have in common.
+SIMILAR = 80
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,10 +26,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-equal texts, the one with the smallest id."""
-    copies = (near_dedup.near_duplicates(docs).where(~F.col("doc").eqNullSafe(F.col("component"))).select("doc", "text_hash"))
-    same = docs.doc_id.eqNullSafe(copies.doc) & (repeats.text_hash(docs.text) == copies.text_hash)
-    return docs.join(copies, same, "left_anti")
+    """One document of each group of near-equal texts, the one with the smallest id; a repeated row stays once."""
+    scratch = Scratch(spark, "near-duplicates")
+    found = scratch.keep(near_dedup.near_duplicates(docs, SIMILAR), "found")
+    copies = scratch.keep(found.where(~F.col("doc").eqNullSafe(F.col("component"))).select("doc", "text_hash"), "copies")
+    repeated = scratch.keep(found.where(F.col("doc").eqNullSafe(F.col("component"))).groupBy("doc", "text_hash").count().where("count > 1"), "repeated")
+
+    def same(rows: DataFrame):
+        return docs.doc_id.eqNullSafe(rows.doc) & (repeats.text_hash(docs.text) == rows.text_hash)
+
+    once = docs.join(copies, same(copies), "left_anti").join(repeated, same(repeated), "left_anti")
+    return once.unionByName(docs.join(repeated, same(repeated), "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

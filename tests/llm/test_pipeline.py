@@ -11,3 +11,14 @@ def test_stages_keep_columns_and_clean_documents(spark, small):
     assert result.columns == docs.columns
     kept = result.select("doc_id").distinct().count()
     assert 0.5 * docs.count() < kept < docs.count()
+
+
+def test_one_near_duplicate_stays(spark, small):
+    words = [f"w{i}" for i in range(60)]
+    text, near = " ".join(words), " ".join([*words[:56], "x", *words[57:]])  # 0.84 of all shingles in common
+    rows = [(2, text), (2, text), (1, near), (3, text), (4, "other words"), (4, "other words"), (5, None), (6, None), (6, None), (None, near)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, small)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id, r.text) for r in kept.collect() if r.text) == [(1, near), (4, "other words")]
+    assert sorted(r.doc_id for r in kept.collect() if r.text is None) == [5, 6]
