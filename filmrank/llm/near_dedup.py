@@ -183,7 +183,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     links = (sets.mapInArrow(_sets, "node long, groups array<long>, shingles binary")
              .select("node", F.explode("groups").alias("group"), "shingles")
              .repartition("group").sortWithinPartitions("group").mapInArrow(_confirm(percent), "a long, b long"))
-    linked = components(links)
+    linked = components(scratch.keep(links, "links"))
 
     placed = signed.drop("bands").join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = placed.where("node is not null").groupBy("component").agg(F.min("doc").alias("least"))

@@ -13,11 +13,16 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_location(folder, name))
 
 
+#: Makes Spark delete a query's shuffle files when it ends, and not when its plan is collected as garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 class Scratch:
     """Tables that one run writes to the shared folder and drops when they are used up.
 
     A written table cuts the lineage: a lost executor costs a new read, not
-    a new computation.
+    a new computation.  What was shuffled for it is no longer needed then, and
+    frees the executors' disks at once.
     """
 
     def __init__(self, spark: SparkSession, name: str):
@@ -25,7 +30,12 @@ class Scratch:
 
     def keep(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self._folder}/{name}"
-        df.write.option("compression", "zstd").parquet(path)
+        before = self._spark.conf.get(SHUFFLE_CLEANUP, "false")
+        self._spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            df.write.option("compression", "zstd").parquet(path)
+        finally:
+            self._spark.conf.set(SHUFFLE_CLEANUP, before)
         return self._spark.read.schema(df.schema).parquet(path)
 
     def drop(self, name: str) -> None:
