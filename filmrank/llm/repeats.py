@@ -13,11 +13,11 @@ which windows of ``window`` units (bytes or words) start in more than one place.
 3. What is left are the edges of repeated passages.  Their surroundings are cut
    from the texts and dealt out by anchor; the caller's ``compare`` finds the
    repeated windows in them.  An anchor with very many different surroundings
-   is dealt out by longer phrases round it instead, which equal windows share
-   too.
+   gives a hash of each window that names it instead, and a partially aggregated
+   count of those tells which are repeated.
 
 Spark spreads every step by hash, and no step gathers the rows of one anchor
-except for those surroundings.
+except for those surroundings, of which an anchor has ``CROWDED`` at most.
 """
 
 from __future__ import annotations
@@ -34,10 +34,8 @@ from pyspark.sql import functions as F
 from filmrank.llm import text
 from filmrank.llm.tables import Scratch
 
-#: Different surroundings of one anchor above which they are dealt out by longer phrases.
+#: Different surroundings of one anchor above which its windows are counted one by one.
 CROWDED = 2000
-#: So many phrases then stand for the places that a window may take round its anchor.
-STEPS = 15
 #: Surroundings compared at once in a task.
 AT_ONCE = 20_000
 
@@ -57,6 +55,10 @@ class Units:
         return self.window - self.phrase
 
 
+#: Bits of a phrase's hash that make room for its position when the least is sought.
+PLACE = np.uint64((1 << 20) - 1)
+
+
 def anchors(codes: np.ndarray, bounds: np.ndarray, units: Units) -> tuple[np.ndarray, ...]:
     """Position, hash and hash of the surroundings of every anchor of texts laid end to end."""
     found = []
@@ -65,10 +67,9 @@ def anchors(codes: np.ndarray, bounds: np.ndarray, units: Units) -> tuple[np.nda
         low, high = max(0, a - units.window), min(len(codes), b + 2 * units.window)
         spans = text.SpanHashes(codes[low:high])
         grams = spans.grams(units.phrase)[a - low:b - low + units.reach]
-        place = np.uint64((1 << 20) - 1)
-        least = text.sliding_min(grams & ~place | np.arange(len(grams), dtype=np.uint64), units.reach + 1)
+        least = text.sliding_min(grams & ~PLACE | np.arange(len(grams), dtype=np.uint64), units.reach + 1)
         least = least[np.concatenate([[True], least[1:] != least[:-1]])]
-        at = (least & place).astype(np.int64)
+        at = (least & PLACE).astype(np.int64)
         hashes, at = grams[at], at + a
         doc = np.searchsorted(bounds, at, "right") - 1
         start, end = bounds[doc], bounds[doc + 1]
@@ -100,8 +101,34 @@ def _anchor_batches(units: Units):
     return scan
 
 
+def named_windows(codes: np.ndarray, at: np.ndarray, left: np.ndarray, right: np.ndarray, units: Units):
+    """Number of the anchor, start and hash of every window that names one of the anchors ``at``.
+
+    ``left`` and ``right`` bound the anchors' surroundings.  A window names one
+    anchor only, so it comes once.
+    """
+    width, steps = units.reach + units.window, np.arange(units.reach + 1)
+    at_once = max(1, text.PIECE // width)
+    for i in range(0, len(at), at_once):
+        own, low, high = (x[i:i + at_once, None] for x in (at, left, right))
+        cells = np.clip(own - units.reach + np.arange(width), 0, len(codes) - 1)
+        spans = text.SpanHashes(codes[cells].ravel())
+        grams = spans.grams(units.phrase) & ~PLACE
+        middle = np.arange(len(own))[:, None] * width + units.reach
+        # an anchor is less than all phrases before it in the window, and no greater than those after it
+        before = (own - steps >= low) & ((grams[middle - steps] > grams[middle]) | (steps == 0))
+        after = (own + steps + units.phrase <= high) & (grams[middle + steps] >= grams[middle])
+        names = np.logical_and.accumulate(before, axis=1) & np.logical_and.accumulate(after, axis=1)[:, ::-1]
+        row, back = np.nonzero(names)
+        start = middle[row, 0] - back
+        yield row + i, own[row, 0] - back, spans(start, start + units.window)
+
+
 def _surroundings(units: Units):
-    """Cut the surroundings of marked anchors out of the texts."""
+    """Cut the surroundings of marked anchors out of the texts, or hash the windows of crowded ones.
+
+    A window's row has its hash as the group and no codes.
+    """
     def cut(batches):
         for batch in batches:
             data, offsets = text.texts(batch.column("text"))
@@ -114,26 +141,20 @@ def _surroundings(units: Units):
                 part = slice(first[i] - first[0], first[j] - first[0])
                 doc = np.repeat(np.arange(j - i), np.diff(first[i:j + 1]))
                 at, anchor, crowded = at_all[part] + bounds[doc], anchor_all[part], crowded_all[part].astype(bool)
-                left = np.maximum(bounds[doc], at - units.reach)
-                right = np.minimum(bounds[doc + 1], at + units.window)
-                group, row = [anchor[~crowded]], [np.flatnonzero(~crowded)]
-                if crowded.any():
-                    busy, spans = np.flatnonzero(crowded), text.SpanHashes(codes)
-                    for k in range(STEPS):
-                        # a window with k/STEPS to (k+1)/STEPS of its reach on the left holds this phrase
-                        a = at[busy] - units.reach * k // STEPS
-                        b = at[busy] + units.window + -units.reach * (k + 1) // STEPS
-                        fits = (a >= left[busy]) & (b <= right[busy])
-                        group.append((spans(a[fits], b[fits]) + np.uint64(k)).view(np.int64))
-                        row.append(busy[fits])
-                group, row = np.concatenate(group), np.concatenate(row)
-                pieces = [codes[x:y].tobytes() for x, y in zip(left[row], right[row])]
-                rows = batch.select(["doc", "text_hash"]).slice(i, j - i).take(pa.array(doc[row]))
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc"), rows.column("text_hash"), pa.array(group, pa.int64()),
-                     pa.array((left - bounds[doc])[row].astype(np.int32)), pa.array((at - left)[row].astype(np.int32)),
-                     pa.array(pieces, pa.binary())],
-                    ["doc", "text_hash", "group", "start", "left", "codes"])
+                left, right = np.maximum(bounds[doc], at - units.reach), np.minimum(bounds[doc + 1], at + units.window)
+                keys = batch.select(["doc", "text_hash"]).slice(i, j - i)
+
+                def rows(row, group, start, left, pieces):
+                    own = keys.take(pa.array(doc[row]))
+                    return pa.RecordBatch.from_arrays(
+                        [own.column("doc"), own.column("text_hash"), pa.array(group, pa.int64()),
+                         pa.array((start - bounds[doc[row]]).astype(np.int32)), pa.array(left, pa.int32()), pa.array(pieces, pa.binary())],
+                        ["doc", "text_hash", "group", "start", "left", "codes"])
+
+                few, busy = np.flatnonzero(~crowded), np.flatnonzero(crowded)
+                yield rows(few, anchor[few], left[few], (at - left)[few].astype(np.int32), [codes[x:y].tobytes() for x, y in zip(left[few], right[few])])
+                for row, start, window in named_windows(codes, at[busy], left[busy], right[busy], units):
+                    yield rows(busy[row], window.view(np.int64), start, np.zeros(len(row), np.int32), [None] * len(row))
     return cut
 
 
@@ -154,17 +175,20 @@ def whole_groups(batches, key: str, at_once: int):
         yield pa.Table.from_batches(held).combine_chunks()
 
 
-def different_places(table: pa.Table) -> np.ndarray:
-    """A row for each anchor's place: one may come in several groups, and must not match itself."""
-    at = pa.compute.add(table.column("start"), table.column("left"))
-    first = table.select(["doc", "text_hash"]).append_column("at", at).append_column("row", pa.array(np.arange(len(table))))
-    return np.sort(first.group_by(["doc", "text_hash", "at"]).aggregate([("row", "min")]).column("row_min").to_numpy())
+def different_places(batches):
+    """Batches without rows of the same place as the one before: repeated rows of the corpus must not match themselves."""
+    last = None
+    for batch in batches:
+        place = batch.column("place").to_numpy()
+        if len(place):
+            yield batch.filter(pa.array(np.append(place[0] != last, place[1:] != place[:-1])))
+            last = place[-1]
 
 
 def _compare(units: Units, compare):
     """Spans covered by windows that ``compare`` finds repeated."""
     def run(batches):
-        for table in whole_groups(batches, "group", AT_ONCE):
+        for table in whole_groups(different_places(batches), "group", AT_ONCE):
             row, first, last = compare(table, units)
             start = table.column("start").to_numpy()[row]
             yield from (table.select(["doc", "text_hash"]).take(pa.array(row))
@@ -201,16 +225,20 @@ def repeated_spans(docs: DataFrame, units: Units, compare) -> DataFrame:
     edges = (kinds.join(crowds, "anchor")
              .select("one.doc", "one.text_hash", F.struct(F.col("one.at").alias("at"), "anchor", "crowded").alias("mark"))
              .groupBy("doc", "text_hash").agg(F.collect_list("mark").alias("marks")))
-    around = (docs.join(edges, same_text(docs, edges)).select(docs.doc, docs.text_hash, docs.text, edges.marks)
-              .mapInArrow(_surroundings(units), f"{key}, group long, start int, left int, codes binary"))
-    compared = (around.repartition("group").sortWithinPartitions("group")
+    around = scratch.keep(docs.join(edges, same_text(docs, edges)).select(docs.doc, docs.text_hash, docs.text, edges.marks)
+                          .mapInArrow(_surroundings(units), f"{key}, group long, start int, left int, codes binary"), "around")
+    place = F.xxhash64("doc", "text_hash", F.col("start") + F.col("left")).alias("place")
+    compared = (around.where("codes is not null").select("*", place).repartition("group").sortWithinPartitions("group", "place")
                 .mapInArrow(_compare(units, compare), f"{key}, start int, end int"))
+    windows = around.where("codes is null").select("doc", "text_hash", "start", F.col("group").alias("window"), place)
+    shared = windows.groupBy("window").agg(F.min("place").alias("least"), F.max("place").alias("most")).where("least != most").select("window")
+    counted = windows.join(shared, "window", "left_semi").select("doc", "text_hash", "start", (F.col("start") + units.window).alias("end"))
 
     copied = repeated.where("not differ").select("doc", "text_hash", "at").unionByName(
         repeated.where("differ").join(kinds.where("n > 1").select("anchor", "around"), ["anchor", "around"])
         .select("doc", "text_hash", "at"))
     covered = copied.select("doc", "text_hash", (F.col("at") - units.reach).alias("start"), (F.col("at") + units.window).alias("end"))
-    return (covered.unionByName(compared).groupBy("doc", "text_hash")
+    return (covered.unionByName(compared).unionByName(counted).groupBy("doc", "text_hash")
             .agg(F.collect_list(F.struct("start", "end")).alias("spans")))
 
 

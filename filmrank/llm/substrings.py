@@ -51,22 +51,21 @@ def compare(table: pa.Table, units: repeats.Units) -> tuple[np.ndarray, np.ndarr
     """Runs of repeated windows in passages aligned at their anchors."""
     data, offsets = text.texts(table.column("codes"))
     size, shift = np.diff(offsets), units.reach - table.column("left").to_numpy()
-    rows = repeats.different_places(table)
     width = units.reach + units.window
-    cell = np.arange(width)[:, None] - shift[rows]
-    inside = (cell >= 0) & (cell < size[rows])
-    columns = data[np.where(inside, offsets[rows] + cell, 0)]
-    repeated = np.zeros((len(rows), units.reach + 1), bool)
+    cell = np.arange(width)[:, None] - shift
+    inside = (cell >= 0) & (cell < size)
+    columns = data[np.where(inside, offsets[:-1] + cell, 0)]
+    repeated = np.zeros((len(table), units.reach + 1), bool)
     for k, (order, common) in enumerate(column_order(columns, inside)):
         if k >= units.window - 1:
             long = common >= units.window
             long[:-1] |= long[1:]
             repeated[order[long], k - units.window + 1] = True
-    flat = np.zeros((len(rows), units.reach + 2), bool)
+    flat = np.zeros((len(table), units.reach + 2), bool)
     flat[:, :-1] = repeated
     first, last = text.runs(flat.ravel())
     row = first // flat.shape[1]
-    return rows[row], first % flat.shape[1] - shift[rows[row]], last - 1 - row * flat.shape[1] - shift[rows[row]]
+    return row, first % flat.shape[1] - shift[row], last - 1 - row * flat.shape[1] - shift[row]
 
 
 def _bytes(data, offsets):
