@@ -25,7 +25,12 @@ PATTERNS = (
     ("hex", r"[0-9a-f]{24,}", 0, 24),
 )
 #: Strings that may be a credential known from elsewhere: long, with letters and digits.
-BARE = ("value", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{12,}", 0, 12)
+#: "." and "=" may be part of a value or stand before it, so strings are taken without them, joined by ".", and joined by both.
+BARE = ("value", (
+    r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{12,}",
+    r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_.-]*+[0-9])(?=[0-9+/_.-]*+[A-Za-z])[A-Za-z0-9+/_-]++(?:\.++[A-Za-z0-9+/_-]++)++",
+    r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_.-]++=)(?=[A-Za-z+/_.=-]*+[0-9])(?=[0-9+/_.=-]*+[A-Za-z])[A-Za-z0-9+/_-]++(?:[.=]++[A-Za-z0-9+/_-]++)++",
+), 0, 12)
 #: A value that more owners than this have is an example.
 FEW_OWNERS = 3
 
@@ -36,7 +41,8 @@ def matches(text: Column, kind: int, pattern: str, group: int, least: int) -> Co
     """Places of a pattern's matches, in code points.
 
     The text between matches comes from a split by the same pattern, so lengths
-    added up give the places.
+    added up give the places.  Values that differ only in "." and "=" at their
+    ends, as by padding or the end of a sentence, have one hash.
     """
     parts = F.arrays_zip(F.split(text, pattern).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("all"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"))
@@ -45,7 +51,7 @@ def matches(text: Column, kind: int, pattern: str, group: int, least: int) -> Co
         start = done["at"] + F.length(part["gap"])
         end = start + F.length(part["all"])
         span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), F.length(part["value"]).alias("size"),
-                        F.xxhash64(part["value"]).alias("value"))
+                        F.xxhash64(F.btrim(part["value"], F.lit(".="))).alias("value"))
         fits = F.length(part["value"]) >= least
         return F.struct(F.coalesce(end, done["at"]).alias("at"), F.when(fits, F.concat(done["found"], F.array(span))).otherwise(done["found"]).alias("found"))
 
@@ -63,14 +69,15 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ``kind`` counts PATTERNS and then BARE, ``size`` is the length of the value
     at the span's end, ``value`` its hash, and ``live`` tells that at most
     ``few_owners`` owners, in as many repositories, have it.  Spans of one kind
-    don't overlap; a bare value inside another span isn't reported.  Null texts
+    don't overlap, except a bare value and a known part of it; a bare value inside another span isn't reported.  Null texts
     have no secrets.  A null owner counts as one owner.  Rows with equal id and
     text share a row of the result.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     known = F.concat(*[matches(text, k, *rule[1:]) for k, rule in enumerate(PATTERNS)])
+    bare = F.concat(*[matches(text, len(PATTERNS), pattern, *BARE[2:]) for pattern in BARE[1]])
     found = (docs.select(F.col(id_col).alias("secret_doc"), F.xxhash64(text).alias("secret_text"), F.coalesce(repo_col, F.lit("")).alias("repo"),
-                         F.coalesce(owner_col, F.lit("")).alias("owner"), known.alias("known"), matches(text, len(PATTERNS), *BARE[1:]).alias("bare"))
+                         F.coalesce(owner_col, F.lit("")).alias("owner"), known.alias("known"), bare.alias("bare"))
              .where("size(known) + size(bare) > 0"))
     found = materialize(found)
     held = found.select("repo", "owner", F.explode(F.concat("known", "bare")).alias("span")).select("repo", "owner", "span.value", (F.col("span.kind") < len(PATTERNS)).alias("named"))
