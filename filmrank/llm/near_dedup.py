@@ -12,6 +12,9 @@ groups are split, and each pair of parts is compared in its own task.
 
 from __future__ import annotations
 
+import functools
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,14 +26,24 @@ from filmrank.llm.repeats import keyed_texts, same_text, whole_groups
 from filmrank.llm.tables import Scratch
 
 SHINGLE = 5
-#: A pair of similarity 0.85 agrees in none of 30 bands of 6 values once in a million.
-BANDS, ROWS = 30, 6
+#: Values of a band, and how often a pair of the least similarity may agree in no band.
+ROWS, MISSED = 6, 1e-6
 #: Nodes of one part of a group.
 PART = 4000
 
-_RANDOM = np.random.default_rng(20240607)
-_XOR = _RANDOM.integers(0, 1 << 63, BANDS * ROWS // 2, np.int64).astype(np.uint64)
-_TIMES = _RANDOM.integers(0, 1 << 63, BANDS * ROWS // 2, np.int64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
+
+def bands_for(percent: int) -> int:
+    """Bands it takes to find pairs that have ``percent`` of their shingles in common: 30 for 85, 46 for 80."""
+    alike = (percent / 100) ** ROWS
+    return math.ceil(math.log(MISSED) / math.log1p(-alike)) if alike < 1 else 1
+
+
+@functools.cache
+def permutations(bands: int) -> tuple[np.ndarray, np.ndarray]:
+    """What shingle hashes are combined with, by exclusive or and then as a factor, for each permutation."""
+    random = np.random.default_rng(20240607)
+    xor, times = (random.integers(0, 1 << 63, bands * ROWS // 2, np.int64).astype(np.uint64) for _ in range(2))
+    return xor, times * np.uint64(2) + np.uint64(1)
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -50,37 +63,39 @@ def shingles(data: np.ndarray, offsets: np.ndarray, size: int = SHINGLE) -> tupl
     return np.concatenate(parts), np.concatenate([[0], np.cumsum([len(x) for x in parts])]).astype(np.int64)
 
 
-def band_keys(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def band_keys(hashes: np.ndarray, offsets: np.ndarray, bands: int) -> np.ndarray:
     """A key per band for texts that have shingles."""
-    signature = np.empty((len(offsets) - 1, BANDS * ROWS), np.uint64)
-    for i, (xor, times) in enumerate(zip(_XOR, _TIMES)):
+    signature = np.empty((len(offsets) - 1, bands * ROWS), np.uint64)
+    for i, (xor, times) in enumerate(zip(*permutations(bands))):
         permuted = (hashes ^ xor) * times
         signature[:, 2 * i] = np.minimum.reduceat(permuted, offsets[:-1])
         signature[:, 2 * i + 1] = np.maximum.reduceat(permuted, offsets[:-1])
-    keys = np.full((len(signature), BANDS), 1, np.uint64) * np.arange(BANDS, dtype=np.uint64)
+    keys = np.full((len(signature), bands), 1, np.uint64) * np.arange(bands, dtype=np.uint64)
     for row in range(ROWS):
         keys = text.mix(keys * np.uint64(0x9E3779B97F4A7C15) + signature[:, row::ROWS])
     return keys
 
 
-def _sign(batches):
-    for batch in batches:
-        data, offsets = text.texts(batch.column("text"))
-        for i, j in text.blocks(offsets, 2 * text.PIECE):
-            hashes, bounds = shingles(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i])
-            size = np.diff(bounds)
-            some = np.flatnonzero(size)
-            node = np.zeros(j - i, np.uint64)
-            bands = np.zeros((0, BANDS), np.uint64)
-            if len(some):
-                starts = bounds[some]
-                node[some] = text.mix(np.add.reduceat(text.mix(hashes), starts) + size[some].astype(np.uint64))
-                bands = band_keys(hashes, np.append(starts, len(hashes)))
-            lists = np.concatenate([[0], np.cumsum((size > 0) * BANDS)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc").slice(i, j - i), batch.column("text_hash").slice(i, j - i), pa.array(size, pa.int64()),
-                 pa.array(node.view(np.int64), mask=size == 0), pa.ListArray.from_arrays(lists, pa.array(bands.ravel().view(np.int64)))],
-                ["doc", "text_hash", "n_shingles", "node", "bands"])
+def _sign(bands: int):
+    def run(batches):
+        for batch in batches:
+            data, offsets = text.texts(batch.column("text"))
+            for i, j in text.blocks(offsets, 2 * text.PIECE):
+                hashes, bounds = shingles(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i])
+                size = np.diff(bounds)
+                some = np.flatnonzero(size)
+                node = np.zeros(j - i, np.uint64)
+                keys = np.zeros((0, bands), np.uint64)
+                if len(some):
+                    starts = bounds[some]
+                    node[some] = text.mix(np.add.reduceat(text.mix(hashes), starts) + size[some].astype(np.uint64))
+                    keys = band_keys(hashes, np.append(starts, len(hashes)), bands)
+                lists = np.concatenate([[0], np.cumsum((size > 0) * bands)]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc").slice(i, j - i), batch.column("text_hash").slice(i, j - i), pa.array(size, pa.int64()),
+                     pa.array(node.view(np.int64), mask=size == 0), pa.ListArray.from_arrays(lists, pa.array(keys.ravel().view(np.int64)))],
+                    ["doc", "text_hash", "n_shingles", "node", "bands"])
+    return run
 
 
 def _sets(batches):
@@ -166,7 +181,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     scratch = Scratch(spark, "near-dedup")
     keyed = keyed_texts(docs, id_col, text_col)
     kind = keyed.schema["doc"].dataType.simpleString()
-    signed = scratch.keep(keyed.mapInArrow(_sign, f"doc {kind}, text_hash long, n_shingles long, node long, bands array<long>"), "signed")
+    signed = scratch.keep(keyed.mapInArrow(_sign(bands_for(percent)), f"doc {kind}, text_hash long, n_shingles long, node long, bands array<long>"), "signed")
 
     nodes = signed.where("node is not null").groupBy("node").agg(F.min_by(F.struct("doc", "text_hash", "bands"), "text_hash").alias("one"))
     banded = scratch.keep(nodes.select("node", F.explode("one.bands").alias("band")), "banded")
