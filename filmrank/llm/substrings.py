@@ -20,6 +20,8 @@ from filmrank.llm import repeats, text
 
 #: Bytes two places must have in common, and the bytes of the phrases that align them.
 WINDOW, PHRASE = 200, 50
+#: Symbol of positions before or after a text.
+OUTSIDE = 256
 
 
 def column_order(columns: np.ndarray, inside: np.ndarray):
@@ -54,7 +56,8 @@ def compare(table: pa.Table, units: repeats.Units) -> tuple[np.ndarray, np.ndarr
     width = units.reach + units.window
     cell = np.arange(width)[:, None] - shift
     inside = (cell >= 0) & (cell < size)
-    columns = data[np.where(inside, offsets[:-1] + cell, 0)]
+    # no byte has the symbol outside a text, so it never sorts between equal passages
+    columns = np.where(inside, data[np.where(inside, offsets[:-1] + cell, 0)].astype(np.int16), OUTSIDE)
     repeated = np.zeros((len(table), units.reach + 1), bool)
     for k, (order, common) in enumerate(column_order(columns, inside)):
         if k >= units.window - 1:
