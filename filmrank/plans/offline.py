@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from filmrank.operators import collaborative as cf
 from filmrank.operators import similarity as sim
+from filmrank.operators.co_rating import co_rated_neighbours
 from filmrank.operators.ranking import flatten_recs, nest_recs
 from filmrank.plans import sql_text
-from filmrank.session import table_path, work_dir
+from filmrank.session import materialize, table_path, work_dir
 from filmrank.sources.tables import load, write_clustered, write_table
 
 
@@ -131,6 +132,19 @@ def offline_recs_job(spark: SparkSession, folder: str, store: str | None = None)
     return flatten_recs(spark.read.parquet(table_path(store, "user_recs")), "uid")
 
 
+def co_rating_recs_job(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Each movie's 20 nearest by the people who rated both, without a model.
+
+    ``movie_recs`` holds one ordered list per movie.  Returns the neighbours as
+    ``(mid, rank, sim_mid, common, sim)``.
+    """
+    store = store or work_dir(spark, "co_rating")
+    ranked = materialize(co_rated_neighbours(_ratings(spark, folder)))
+    lists = nest_recs(ranked, "mid", item="sim_mid", score="sim")
+    write_clustered(lists, table_path(store, "movie_recs"), ["mid"], computed=True)
+    return ranked
+
+
 def als_tuning_job(spark: SparkSession, folder: str, ranks=(20, 50, 100), regs=(0.001, 0.01, 0.1),
                    max_iter: int = 50) -> DataFrame:
     """Hold-out RMSE of a 3x3 ALS grid on a seeded 80/20 split; marks the best row."""
@@ -174,3 +188,12 @@ SELECT mid, sim_mid, sim FROM (
 MOVIE_NEIGHBOUR_LISTS_SQL = f"""
 SELECT mid, list(struct_pack(mid := CAST(sim_mid AS BIGINT), score := sim) ORDER BY sim DESC, sim_mid) AS recs
 FROM ({ITEM_SIMILARITIES_SQL}) GROUP BY mid"""
+CO_RATING_RECS_JOB_SQL = """
+WITH rated AS (SELECT DISTINCT uid, mid FROM movie_ratings),
+raters AS (SELECT mid, count(*) AS n FROM rated GROUP BY mid),
+pairs AS (SELECT a.mid, b.mid AS sim_mid, count(*) AS common FROM rated a JOIN rated b ON a.uid = b.uid AND a.mid <> b.mid GROUP BY a.mid, b.mid),
+ranked AS (
+  SELECT p.mid, p.sim_mid, p.common, p.common / sqrt(a.n * b.n) AS sim,
+         row_number() OVER (PARTITION BY p.mid ORDER BY p.common * p.common / b.n DESC, p.sim_mid) AS rank
+  FROM pairs p JOIN raters a ON a.mid = p.mid JOIN raters b ON b.mid = p.sim_mid)
+SELECT mid, CAST(rank AS INT) AS rank, sim_mid, common, sim FROM ranked WHERE rank <= 20"""

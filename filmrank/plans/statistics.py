@@ -9,8 +9,7 @@ from filmrank.operators import statistics as st
 from filmrank.plans import sql_text
 from filmrank.operators.ranking import flatten_recs, nest_recs, rank_within
 from filmrank.session import materialize, table_path, work_dir
-from filmrank.sources.tables import load, read_table, table_location, write_table
-from filmrank import schemas
+from filmrank.sources.tables import load, write_table
 
 
 def _ratings(spark, folder):
@@ -96,7 +95,7 @@ def sql_rating_views(spark: SparkSession, folder: str) -> DataFrame:
 
 def catalog_typed_read(spark: SparkSession, folder: str) -> DataFrame:
     """The stored catalogue under its declared schema (fails on drift)."""
-    return read_table(spark, table_location(folder, "movie_catalog"), schemas.MOVIES)
+    return load(spark, folder, "movie_catalog")
 
 
 def genre_top_lists(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:

@@ -7,6 +7,9 @@ default.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,9 +66,38 @@ def _strip_nullability(t: T.DataType) -> T.DataType:
     return t
 
 
-def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one of the stored input tables of a folder under its schema."""
-    return read_table(spark, table_location(folder, name), schemas.TABLES[name])
+@dataclass(frozen=True)
+class Store:
+    """A folder of tables in any format that Spark reads and writes.
+
+    Jobs take one wherever they take the path of a folder of Parquet tables.
+    The format must keep column types, as ORC does and CSV doesn't.
+    """
+
+    folder: str
+    format: str = "parquet"
+    read_options: Mapping[str, str] = field(default_factory=dict)
+    write_options: Mapping[str, str] = field(default_factory=dict)
+
+    @classmethod
+    def of(cls, folder: str | Store) -> Store:
+        return folder if isinstance(folder, Store) else cls(folder)
+
+    def location(self, name: str) -> str:
+        return f"{self.folder.rstrip('/')}/{name}.{self.format}"
+
+    def read(self, spark: SparkSession, name: str, schema: T.StructType | None = None) -> DataFrame:
+        """One table under its declared schema; a missing or mistyped column is an error."""
+        return read_table(spark, self.location(name), schema or schemas.TABLES[name], self.format, **self.read_options)
+
+    def write(self, df: DataFrame, name: str) -> None:
+        """Replace one table."""
+        write_table(df, self.location(name), self.format, **self.write_options)
+
+
+def load(spark: SparkSession, folder: str | Store, name: str) -> DataFrame:
+    """Read one of the stored input tables of a store, or of a folder of Parquet tables, under its schema."""
+    return Store.of(folder).read(spark, name)
 
 
 def write_table(df: DataFrame, location: str, format: str = "parquet", **options) -> None:
