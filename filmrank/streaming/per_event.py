@@ -39,6 +39,7 @@ from pyspark.sql.streaming import StreamingQuery
 from filmrank.operators import realtime as rt
 from filmrank.operators.ranking import nest_by_score, rank_within
 from filmrank.streaming import recs as sr
+from filmrank.streaming.tables import read_partitioned
 
 # The walk below runs in Python workers; ship it with the task.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -182,14 +183,15 @@ def start_per_event_job(stream: DataFrame, store: sr.StreamStore, ratings: DataF
         try:
             earlier = sr.read_history(spark, store).where(F.col("batch_id") < batch_id).drop("batch_id")
             users = current.select("uid").distinct()
-            lists = score_events(current, earlier, sr.stored_for_users(stored_recent, users),
-                                 sr.stored_for_users(stored_seen, users), edges, k, n)
+            lists = score_events(current, earlier, sr.rows_for_keys(stored_recent, users, "uid"),
+                                 sr.rows_for_keys(stored_seen, users, "uid"),
+                                 sr.edges_for_movies(edges, current.select("mid")), k, n)
             lists.write.mode("overwrite").parquet(f"{store.folder}/event_recs/batch_id={batch_id}")
         finally:
             current.unpersist()
-    return sr.start_batches(stream, handler, store.checkpoint, available_now)
+    return sr.start_batches(stream, handler, store.checkpoint, available_now, lambda spark, upto: sr.compact_history(spark, store, upto))
 
 
 def read_event_recs(spark, store: sr.StreamStore) -> DataFrame:
     """Every consumed event's list."""
-    return sr.read_partitioned(spark, f"{store.folder}/event_recs", EVENT_RECS_SCHEMA).drop("batch_id")
+    return read_partitioned(spark, f"{store.folder}/event_recs", EVENT_RECS_SCHEMA).drop("batch_id")

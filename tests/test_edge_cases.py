@@ -15,6 +15,7 @@ from filmrank.sources.messages import parse_rating_events
 from filmrank.sources.tables import write_clustered
 from filmrank.streaming import per_event
 from filmrank.streaming import recs as sr
+from filmrank.streaming.tables import read_partitioned
 
 
 def test_list_key_ends_after_its_digits(spark):
@@ -56,9 +57,9 @@ def test_lookup_reads_only_files_that_may_hold_the_movie(spark, small):
 
 
 def test_only_a_missing_table_counts_as_empty(spark, tmp_path):
-    assert sr.read_partitioned(spark, f"{tmp_path}/none", sr.HISTORY_SCHEMA).count() == 0
+    assert read_partitioned(spark, f"{tmp_path}/none", sr.HISTORY_SCHEMA).count() == 0
     with pytest.raises(Exception, match="nosuchstore"):
-        sr.read_partitioned(spark, "nosuchstore://x/y", sr.HISTORY_SCHEMA).count()
+        read_partitioned(spark, "nosuchstore://x/y", sr.HISTORY_SCHEMA).count()
 
 
 def test_rated_again_in_one_batch_stays_rated(spark):
