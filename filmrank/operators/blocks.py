@@ -95,7 +95,8 @@ def _similarity_kernel(threshold: float, skip: int = 0, match: str | None = None
         rows, cols = np.nonzero(hits)
         if signature is not None and rows.size:
             # keep a pair only in the first band where the signatures agree
-            first = np.argmax(_bytes(a, signature)[rows] == _bytes(b, signature)[cols], axis=1)
+            one, other = (_bytes(x, signature).view(np.uint16) for x in (a, b))
+            first = np.argmax(one[rows] == other[cols], axis=1)
             keep = first == key[0].as_py()
             rows, cols = rows[keep], cols[keep]
         s = sims[rows, cols]
@@ -135,7 +136,7 @@ def cosine_pairs(vectors: DataFrame, threshold: float, id_col: str = "mid",
     Pairs found in several groups are emitted once per group.  With
     ``match_col``, a pair also needs equal values in that column, which lets
     many small candidate buckets share one bounded group.  With
-    ``signature_col`` (one byte per band bucket, the band being the first
+    ``signature_col`` (two bytes per band bucket, the band being the first
     group column), a pair is kept only in the first band where the two
     signatures agree, so each pair comes out once.  ``normalized`` says the
     vectors already have unit length (zero vectors removed).

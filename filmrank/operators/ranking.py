@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmrank.schemas import RECS
+from filmrank.session import materialize
 
 
 def rank_within(df: DataFrame, keys: list[str], order: list[Column], k: int | None = None,
@@ -21,6 +22,24 @@ def rank_within(df: DataFrame, keys: list[str], order: list[Column], k: int | No
     return ranked.where(F.col(rank_col) <= k) if k is not None else ranked
 
 
+def rank_in_ranges(df: DataFrame, key: str, order: list[Column], rank_col: str = "rank") -> DataFrame:
+    """Number all rows 1.. within each key by ``order``, and lay them out by key and rank.
+
+    For keys that hold many rows and need all their ranks: rows are dealt out by range,
+    so a key spreads over as many tasks as its rows need.  Each task counts its
+    own rows, and a rank is the place among them plus the counts of the tasks before.
+    """
+    by = [F.col(key), *order]
+    placed = materialize(df.repartitionByRange(*by).sortWithinPartitions(*by)
+                         .select("*", F.spark_partition_id().alias("task"), F.monotonically_increasing_id().alias("place")))
+    counts = placed.groupBy("task", key).agg(F.min("place").alias("first"), F.count("*").alias("rows"))
+    before = F.sum("rows").over(Window.partitionBy(key).orderBy("task").rowsBetween(Window.unboundedPreceding, -1))
+    starts = counts.select(F.col("task").alias("in_task"), F.col(key).alias("of_key"), (F.col("first") - F.coalesce(before, F.lit(0))).alias("start"))
+    # each key and each further task adds one row; joined by broadcast, since that keeps the layout
+    same = (F.col("task") == F.col("in_task")) & F.col(key).eqNullSafe(F.col("of_key"))
+    return placed.join(F.broadcast(starts), same).select(*df.columns, (F.col("place") - F.col("start") + 1).alias(rank_col))
+
+
 def nest_recs(ranked: DataFrame, key: str, item: str = "mid", score: str = "score",
               rank: str = "rank") -> DataFrame:
     """Collect ranked rows into one ordered ``array<struct<mid, score>>`` per key.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmrank.functions.time import YEAR_MONTH_SQL, year_month
-from filmrank.operators.ranking import rank_within
+from filmrank.operators.ranking import rank_in_ranges, rank_within
 
 # The genre list ranked by the statistics job.
 DEFAULT_GENRES = ("Action", "Adventure", "Animation", "Comedy", "Crime", "Documentary", "Drama")
@@ -46,9 +46,12 @@ def monthly_rating_counts(ratings: DataFrame) -> DataFrame:
 
 
 def monthly_leaderboard(ratings: DataFrame) -> DataFrame:
-    """Monthly counts ranked within each month by count desc, then lower mid."""
+    """Monthly counts ranked within each month by count desc, then lower mid; laid out in that order.
+
+    The months are few, so their places are joined by broadcast.
+    """
     counts = monthly_rating_counts(ratings)
-    return rank_within(counts, ["yearmonth"], [F.col("count").desc(), F.col("mid")]).select(
+    return rank_in_ranges(counts, "yearmonth", [F.col("count").desc(), F.col("mid")]).select(
         "yearmonth", "mid", "count", F.col("rank").cast("int"))
 
 

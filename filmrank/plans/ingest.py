@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from filmrank import schemas
 from filmrank.plans import sql_text
 from filmrank.operators.tags import movie_tags, search_documents as build_documents
-from filmrank.session import shared_dir, table_path, work_dir
+from filmrank.session import table_path, work_dir
 from filmrank.sources import uploads
 from filmrank.sources.lists import read_recent_ratings
 from filmrank.sources.messages import malformed_messages as bad_messages, parse_rating_events
@@ -75,13 +75,13 @@ def search_documents(spark: SparkSession, folder: str, store: str | None = None)
     return read_documents(spark, location, DOCUMENT_SCHEMA)
 
 
-def movie_recs_lookup(spark: SparkSession, folder: str, mid: int | None = None) -> DataFrame:
+def movie_recs_lookup(spark: SparkSession, folder: str, mid: int | None = None, store: str | None = None) -> DataFrame:
     """The stored list of similar movies of one movie, read from a table laid out by movie.
 
     The lookup filters on ``mid``, so it skips the files that can't hold it.
     Without a ``mid`` it is for the most rated movie that has a list.
     """
-    location = table_path(shared_dir(spark), "filmrank-tables/neighbours_by_movie")
+    location = table_path(store or work_dir(spark, "neighbours"), "neighbours_by_movie")
     neighbours = load(spark, folder, "movie_neighbours")
     write_clustered(neighbours, location, ["mid"], num_files=max(8, neighbours.rdd.getNumPartitions()))
     if mid is None:

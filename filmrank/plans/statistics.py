@@ -54,7 +54,7 @@ def monthly_leaderboard(spark: SparkSession, folder: str, store: str | None = No
     """Movies ranked within each month by rating count, written in month and rank order."""
     board = st.monthly_leaderboard(_ratings(spark, folder))
     location = table_path(store or work_dir(spark, "monthly_leaderboard"), "monthly_leaderboard")
-    write_table(board.orderBy("yearmonth", "rank"), location)
+    write_table(board, location)
     return spark.read.parquet(location)
 
 
