@@ -14,7 +14,8 @@ which windows of ``window`` units (bytes or words) start in more than one place.
    from the texts and dealt out by anchor; the caller's ``compare`` finds the
    repeated windows in them.  An anchor with very many different surroundings
    gives a hash of each window that names it instead, and a partially aggregated
-   count of those tells which are repeated.
+   count of those tells which are repeated.  The most frequent of these windows are
+   looked up by every task, so a passage in very many texts is not gathered anywhere.
 
 Spark spreads every step by hash, and no step gathers the rows of one anchor
 except for those surroundings, of which an anchor has ``CROWDED`` at most.
@@ -32,10 +33,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmrank.llm import text
-from filmrank.llm.tables import Scratch
+from filmrank.llm.tables import Scratch, join_counted
 
 #: Different surroundings of one anchor above which its windows are counted one by one.
 CROWDED = 2000
+#: One part in this many of all windows of crowded anchors makes a window one that every task knows.
+FREQUENT = 100_000
 #: Surroundings compared at once in a task.
 AT_ONCE = 20_000
 
@@ -197,6 +200,35 @@ def _compare(units: Units, compare):
     return run
 
 
+def _frequent_spans(known: np.ndarray, window: int):
+    """Spans covered by windows with one of the sorted hashes ``known``; neighbouring windows give one span."""
+    def look_up(batches):
+        for batch in batches:
+            hashes = batch.column("window").to_numpy()
+            held = batch.filter(pa.array(known[np.searchsorted(known, hashes).clip(max=len(known) - 1)] == hashes))
+            if not held.num_rows:
+                continue
+            start, text_hash, doc = held.column("start").to_numpy(), held.column("text_hash").to_numpy(), held.column("doc")
+            other = pa.compute.fill_null(pa.compute.not_equal(doc[1:], doc[:-1]), True).to_numpy(zero_copy_only=False)
+            # an anchor's windows come one after the other, each a unit further back
+            first = np.flatnonzero(np.concatenate([[True], (np.diff(start) != -1) | (np.diff(text_hash) != 0) | other]))
+            last = np.append(first[1:], len(start)) - 1
+            rows = held.select(["doc", "text_hash"]).take(pa.array(first))
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(start[last], pa.int32()), pa.array((start[first] + window).astype(np.int32))],
+                                             ["doc", "text_hash", "start", "end"])
+    return look_up
+
+
+def _repeated_windows(windows: DataFrame, scratch: Scratch, units: Units, schema: str) -> DataFrame:
+    """Spans covered by windows (doc, text_hash, start, window, place) whose hash stands in several places."""
+    shared = scratch.keep(windows.groupBy("window").agg(F.count("*").alias("n"), F.min("place").alias("least"), F.max("place").alias("most"))
+                          .where("least != most").select("window", "n"), "shared")
+    often = F.col("n") * FREQUENT > windows.count()
+    known = np.array(sorted(r.window for r in shared.where(often).select("window").collect()), np.int64)  # fewer than FREQUENT
+    rare = windows.join(shared.where(~often), "window", "left_semi").select("doc", "text_hash", "start", (F.col("start") + units.window).alias("end"))
+    return rare.unionByName(windows.select("doc", "text_hash", "start", "window").mapInArrow(_frequent_spans(known, units.window), schema)) if len(known) else rare
+
+
 def repeated_spans(docs: DataFrame, units: Units, compare) -> DataFrame:
     """Spans of every text that are covered by repeated windows.
 
@@ -214,15 +246,16 @@ def repeated_spans(docs: DataFrame, units: Units, compare) -> DataFrame:
     found = scratch.keep(docs.mapInArrow(_anchor_batches(units), f"{key}, at int, anchor long, around long"), "anchors")
 
     seen = (found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("around").alias("least"), F.max("around").alias("most"))
-            .where("n > 1").select("anchor", (F.col("least") != F.col("most")).alias("differ")))
-    repeated = scratch.keep(found.join(seen, "anchor"), "repeated")
+            .where("n > 1").select("anchor", "n", (F.col("least") != F.col("most")).alias("differ")))
+    seen, total = scratch.keep(seen, "seen"), found.count()
+    repeated = scratch.keep(join_counted(found, seen, ["anchor"], "n", total).drop("n"), "repeated")
     scratch.drop("anchors")
 
     # an anchor and its surroundings, with one place that stands for all
-    kinds = (repeated.where("differ").groupBy("anchor", "around")
-             .agg(F.count("*").alias("n"), F.min(F.struct("doc", "text_hash", "at")).alias("one")))
-    crowds = kinds.groupBy("anchor").agg((F.count("*") > CROWDED).alias("crowded"))
-    edges = (kinds.join(crowds, "anchor")
+    kinds = scratch.keep(repeated.where("differ").groupBy("anchor", "around")
+                         .agg(F.count("*").alias("n"), F.min(F.struct("doc", "text_hash", "at")).alias("one")), "kinds")
+    crowds = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).withColumn("crowded", F.col("kinds") > CROWDED)
+    edges = (join_counted(kinds, crowds, ["anchor"], "kinds", kinds.count())
              .select("one.doc", "one.text_hash", F.struct(F.col("one.at").alias("at"), "anchor", "crowded").alias("mark"))
              .groupBy("doc", "text_hash").agg(F.collect_list("mark").alias("marks")))
     around = scratch.keep(docs.join(edges, same_text(docs, edges)).select(docs.doc, docs.text_hash, docs.text, edges.marks)
@@ -231,12 +264,11 @@ def repeated_spans(docs: DataFrame, units: Units, compare) -> DataFrame:
     compared = (around.where("codes is not null").select("*", place).repartition("group").sortWithinPartitions("group", "place")
                 .mapInArrow(_compare(units, compare), f"{key}, start int, end int"))
     windows = around.where("codes is null").select("doc", "text_hash", "start", F.col("group").alias("window"), place)
-    shared = windows.groupBy("window").agg(F.min("place").alias("least"), F.max("place").alias("most")).where("least != most").select("window")
-    counted = windows.join(shared, "window", "left_semi").select("doc", "text_hash", "start", (F.col("start") + units.window).alias("end"))
+    counted = _repeated_windows(windows, scratch, units, f"{key}, start int, end int")
 
+    several = kinds.where("n > 1").select("anchor", "around", "n")
     copied = repeated.where("not differ").select("doc", "text_hash", "at").unionByName(
-        repeated.where("differ").join(kinds.where("n > 1").select("anchor", "around"), ["anchor", "around"])
-        .select("doc", "text_hash", "at"))
+        join_counted(repeated.where("differ"), several, ["anchor", "around"], "n", total).select("doc", "text_hash", "at"))
     covered = copied.select("doc", "text_hash", (F.col("at") - units.reach).alias("start"), (F.col("at") + units.window).alias("end"))
     return (covered.unionByName(compared).unionByName(counted).groupBy("doc", "text_hash")
             .agg(F.collect_list(F.struct("start", "end")).alias("spans")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from filmrank.session import work_dir
 from filmrank.sources.tables import table_location
@@ -13,6 +14,22 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_location(folder, name))
 
 
+#: One part in this many of all rows makes a key too frequent for one task.
+HOT = 1000
+
+
+def join_counted(rows: DataFrame, keyed: DataFrame, keys: list[str], n: str, total: int) -> DataFrame:
+    """Inner join with a table that has one row for each key and, as ``n``, the key's number of rows.
+
+    ``total`` is the number of all rows.  Keys with more than one in ``HOT`` of them
+    are fewer than ``HOT``: they are joined by broadcast, so their rows stay where they are.
+    """
+    hot = F.col(n) * HOT > total
+    frequent = F.broadcast(keyed.where(hot))
+    rest = rows.join(frequent.select(*keys), keys, "left_anti").join(keyed.where(~hot), keys)
+    return rows.join(frequent, keys).select(rest.columns).unionByName(rest)
+
+
 #: Makes Spark delete a query's shuffle files when it ends, and not when its plan is collected as garbage.
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
