@@ -20,8 +20,8 @@ from filmrank.llm.tables import Scratch
 
 #: Labelled texts that are learned from; more are sampled down to so many.
 EXAMPLES = 20_000
-#: Terms kept, and how surely they must go with toxic examples (log-likelihood ratio).
-TERMS, SURE = 4000, 25.0
+#: How surely a term must go with toxic examples to count (log-likelihood ratio).
+SURE = 25.0
 #: Bytes of the word beginnings that count as terms.
 BEGINNINGS = (4, 5, 6, 7, 8, 10)
 #: Neighbours that vote, examples of one block, and the weight of the share of toxic examples.
@@ -168,7 +168,7 @@ def learn(labelled: DataFrame) -> Model:
     surely = 2 * (part(toxic, texts, bad / n) + part(texts - toxic, texts, 1 - bad / n))
     chosen = (labelled.mapInArrow(_count_terms, "term long, texts long, toxic long").groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
               .where((toxic > 3 * bad / n * texts)).withColumn("sure", surely).where(F.col("sure") >= SURE)
-              .orderBy(F.desc("sure"), "term").limit(TERMS).toPandas())
+              .orderBy("term").toPandas())
     vectors = Vectors(chosen.term.to_numpy(np.int64).view(np.uint64), np.log((n + 1) / chosen.texts.to_numpy(np.float64)))
 
     def entries(batches):

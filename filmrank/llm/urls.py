@@ -22,8 +22,8 @@ from filmrank.session import materialize
 ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 #: A segment that names one page: a number, or a name with a number of two or more digits or with a long hexadecimal part.
 VARIES = r"(?i)^[^a-z]*[0-9][^a-z]*(\.[a-z]+)?$|[0-9]{2}|[0-9a-f]{12}"
-#: Segments of a path that templates tell apart, the pages a branch needs to stand
-#: by itself, and the weight of what is known of wider templates, in pages.
+#: Levels of a host's tree (the last one holds the rest of the path), the pages a branch needs
+#: to stand by itself, and the weight of what is known of wider templates, in pages.
 DEPTH, SUPPORT, PRIOR = 3, 20, 5.0
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -84,11 +84,11 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], depth:
     template of empty paths.  With no rules at all, everything is allowed.
     """
     host, path = host_and_path(F.col(url_col))
-    parts = F.split("path", "/")
-    segment = lambda i: F.coalesce(F.get(parts, F.lit(i)), F.lit(""))
+    parts = F.transform(F.split("path", "/"), lambda part: F.when(part.rlike(VARIES), "*").otherwise(part))
+    segment = lambda i: F.coalesce(F.get(parts, F.lit(i)), F.lit("")) if i < depth else F.array_join(F.slice(parts, depth + 1, F.greatest(F.size(parts), F.lit(1))), "/")
     judged = (pages.select(F.col(id_col), host.alias("host"), path.alias("path"))
               .withColumn("by_rule", longest_rule(F.col("host"), F.col("path"), rules))
-              .withColumns({f"s{i}": F.when(segment(i).rlike(VARIES), "*").otherwise(segment(i)) for i in range(1, depth + 1)}))
+              .withColumns({f"s{i}": segment(i) for i in range(1, depth + 1)}))
     paths = [f"s{i}" for i in range(1, depth + 1)]
     shapes = materialize(judged.groupBy("host", *paths).agg(
         F.count("by_rule").alias("judged"), F.count_if(F.col("by_rule.verdict") == "block").alias("blocked")))
