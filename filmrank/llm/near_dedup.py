@@ -6,8 +6,13 @@ in a band are candidates.  Links are then confirmed on the full shingle sets.
 
 Texts with equal sets are one node from the start.  Candidates are gathered by
 connected component, so each set is moved once and not once per pair, and within
-a group only as many sets are compared as it takes to connect it.  Very large
-groups are split, and each pair of parts is compared in its own task.
+a group only as many sets are compared as it takes to connect it.
+
+In a large corpus chance matches chain most texts into one component.  Sets of
+such a component are gathered by band value instead, so a set is moved once for
+each of its bands at most.  A band value that very many sets have is dealt out
+in parts that share a few pivots, by which the like sets of all parts connect.
+Only those left outside are then compared with every part.
 """
 
 from __future__ import annotations
@@ -17,7 +22,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmrank.llm import text
@@ -28,8 +33,8 @@ from filmrank.llm.tables import Scratch
 SHINGLE = 5
 #: Values of a band, and how often a pair of the least similarity may agree in no band.
 ROWS, MISSED = 6, 1e-6
-#: Nodes of one part of a group.
-PART = 4000
+#: Nodes that one task compares, and how many of a split group's nodes are expected in all of its parts.
+PART, PIVOTS = 4000, 16
 
 
 def bands_for(percent: int) -> int:
@@ -167,6 +172,37 @@ def _confirm(percent: int):
     return run
 
 
+def _part(parts: Column) -> Column:
+    return F.pmod(F.xxhash64("node"), parts)
+
+
+def _numbers(parts: Column) -> Column:
+    return F.sequence(F.lit(0).cast("long"), parts - 1)
+
+
+def first_parts() -> Column:
+    """Groups of a node that has a band value with ``n`` nodes: its part of them, or all parts if it is a pivot."""
+    parts = F.ceil(F.col("n") / PART)
+    pivot = F.pmod(F.xxhash64("node", F.lit("pivot")), F.col("n")) < PIVOTS
+    return F.transform(F.when(pivot, _numbers(parts)).otherwise(F.array(_part(parts))), lambda k: F.xxhash64("band", k))
+
+
+def left_outside(crowds: DataFrame, linked: DataFrame) -> DataFrame:
+    """node and group for what is still to be compared in split groups.
+
+    Most nodes of a group are connected by now.  The others meet every part of the
+    group, in as many tasks as it has parts, and so every node that they may be like.
+    """
+    placed = crowds.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    most = (placed.groupBy("band", "component").agg(F.count("*").alias("held"))
+            .groupBy("band").agg(F.max_by("component", F.struct("held", "component")).alias("main"), (F.sum("held") - F.max("held")).alias("outside")).where("outside > 0"))
+    parts, shares = F.ceil(F.col("n") / PART), F.ceil(F.col("outside") / PART)
+    own = F.transform(_numbers(shares), lambda share: F.xxhash64("band", share, _part(parts)))
+    every = F.transform(_numbers(parts), lambda k: F.xxhash64("band", _part(shares), k))
+    groups = F.when(F.col("component") != F.col("main"), F.array_union(own, every)).otherwise(own)
+    return placed.join(most, "band").select("node", F.explode(groups).alias("group"))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Groups of documents that are linked by near-equal texts.
 
@@ -185,20 +221,28 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
 
     nodes = signed.where("node is not null").groupBy("node").agg(F.min_by(F.struct("doc", "text_hash", "bands"), "text_hash").alias("one"))
     banded = scratch.keep(nodes.select("node", F.explode("one.bands").alias("band")), "banded")
-    buckets = banded.groupBy("band").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least != most")
-    candidates = components(banded.join(buckets, "band").select(F.col("node").alias("a"), F.col("least").alias("b")))
+    buckets = (banded.groupBy("band").agg(F.min("node").alias("least"), F.max("node").alias("most"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members"))
+               .where("least != most").groupBy("least", "n", "members").agg(F.min("band").alias("band")))
+    members = scratch.keep(banded.join(buckets, "band").select("node", "band", "least", "n"), "members")
     scratch.drop("banded")
-
-    parts = candidates.groupBy("component").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
-    part, other = F.pmod(F.xxhash64("node"), F.col("parts")), F.sequence(F.lit(0), F.col("parts") - 1)
-    groups = F.transform(other, lambda k: F.xxhash64("component", F.least(part, k), F.greatest(part, k)))
-    chosen = (candidates.join(parts, "component").select("node", groups.alias("groups"))
-              .join(nodes.select("node", "one.doc", "one.text_hash"), "node"))
-    sets = keyed.join(chosen, same_text(keyed, chosen)).select("node", "groups", "text")
-    links = (sets.mapInArrow(_sets, "node long, groups array<long>, shingles binary")
-             .select("node", F.explode("groups").alias("group"), "shingles")
-             .repartition("group").sortWithinPartitions("group").mapInArrow(_confirm(percent), "a long, b long"))
-    linked = components(scratch.keep(links, "links"))
+    candidates = components(members.select(F.col("node").alias("a"), F.col("least").alias("b")))
+
+    def compare(grouped: DataFrame, name: str) -> DataFrame:
+        """Links that connect the like sets of each group, from rows of node and group."""
+        chosen = grouped.groupBy("node").agg(F.collect_set("group").alias("groups")).join(nodes.select("node", "one.doc", "one.text_hash"), "node")
+        sets = keyed.join(chosen, same_text(keyed, chosen)).select("node", "groups", "text")
+        return scratch.keep(sets.mapInArrow(_sets, "node long, groups array<long>, shingles binary")
+                            .select("node", F.explode("groups").alias("group"), "shingles")
+                            .repartition("group").sortWithinPartitions("group").mapInArrow(_confirm(percent), "a long, b long"), name)
+
+    sized = candidates.join(candidates.groupBy("component").agg(F.count("*").alias("size")), "component")
+    chained = scratch.keep(sized.where(F.col("size") > PART).select("node"), "chained")
+    by_band = members.join(chained, "node").select("node", F.explode(first_parts()).alias("group"))
+    links = compare(sized.where(F.col("size") <= PART).select("node", F.xxhash64("component").alias("group")).unionByName(by_band), "links")
+    linked = components(links)
+    crowds = scratch.keep(members.where(F.col("n") > PART), "crowds")
+    if not crowds.isEmpty():
+        linked = components(links.unionByName(compare(left_outside(crowds, linked), "late_links")))
 
     placed = signed.drop("bands").join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = placed.where("node is not null").groupBy("component").agg(F.min("doc").alias("least"))
