@@ -6,13 +6,14 @@ between the two bounds are all places of the verbatim match.  Only positions
 whose first words begin some benchmark suffix enter the array: no other can
 match.  Matches longer than a window are told by the runs of their windows.
 
-The benchmark goes to the tasks in blocks of bounded size, one after the other.
+Spark cuts the benchmark into a table of windows.  They go to the tasks in blocks
+of bounded size, and what one block finds is written before the next is sent.
 Texts are never shuffled.
 """
 
 from __future__ import annotations
 
-import re
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -20,39 +21,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmrank.llm import text
+from filmrank.llm.tables import Scratch
 
-WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 #: Words of a passage that count as contamination; shorter items count as a whole.
 WINDOW = 10
-#: Characters of benchmark text that are broadcast at once.
-BLOCK = 16_000_000
+#: Windows that are broadcast at once.
+BLOCK = 400_000
+
+
+def _cut(window: int):
+    """Windows of items as the hashes of their words, 0 behind a short one."""
+    def run(batches):
+        for batch in batches:
+            data, offsets = text.texts(batch.column("text"))
+            for i, j in text.blocks(offsets):
+                own = text.LOWER[data[offsets[i]:offsets[j]]]
+                start, end, bounds = text.words(own, offsets[i:j + 1] - offsets[i], text.PUNCTUATION)
+                codes = np.append(text.word_codes(own, start, end), np.zeros(window, np.uint64))
+                item = np.repeat(np.arange(j - i), np.diff(bounds))
+                first = np.arange(len(item))
+                first = first[(first + window <= bounds[item + 1]) | (first == bounds[item])]
+                for a in range(0, len(first), text.PIECE):
+                    part = first[a:a + text.PIECE]
+                    place = part[:, None] + np.arange(window)
+                    keys = np.where(place < bounds[item[part] + 1][:, None], codes[place], np.uint64(0))
+                    ends = np.arange(len(part) + 1, dtype=np.int32) * np.int32(8 * window)
+                    yield pa.RecordBatch.from_arrays([batch.column("item").take(pa.array(item[part] + i)),
+                                                      pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(ends), pa.py_buffer(keys)])], ["item", "words"])
+    return run
 
 
 class Suffixes:
-    """The benchmark items' windows as sorted keys, with the items that hold each."""
-
-    def __init__(self, items: list[tuple[str, str]], window: int):
-        self.window = window
-        holders: dict[tuple[bytes, ...], set[str]] = {}
-        for name, item in items:
-            words = WORD.findall((item or "").encode().lower())
-            for i in range(max(1, len(words) - window + 1) if words else 0):
-                holders.setdefault(tuple(words[i:i + window]), set()).add(name)
-        self.windows = sorted(holders, key=lambda w: (len(w), w))
-        self.items = [sorted(holders[w]) for w in self.windows]
-        codes = text.word_codes(*_flat([w for window in self.windows for w in window]))
-        self.vocabulary = np.unique(codes)
-        #: codes of each window's words, 0 behind a short one
-        self.keys = np.zeros((len(self.windows), window), np.uint32)
-        size = np.array([len(w) for w in self.windows], np.int64)
-        self.keys[np.arange(window) < size[:, None]] = np.searchsorted(self.vocabulary, codes) + 1
-        self.size = size
-        self.pairs = np.unique(self.keys[:, 0].astype(np.uint64) << np.uint64(32) | self.keys[:, min(1, window - 1)])
-        self.singles = np.unique(self.keys[size == 1, 0])
+    """A block of the benchmark's windows as sortable keys, each with the item that holds it."""
+
+    def __init__(self, items: list[str], codes: np.ndarray):
+        self.items, self.window = items, codes.shape[1]
+        self.vocabulary = np.unique(codes[codes != 0])
+        #: numbers of each window's words, 0 behind a short one
+        self.keys = np.where(codes != 0, np.searchsorted(self.vocabulary, codes) + 1, 0).astype(np.uint32)
+        self.size = (codes != 0).sum(axis=1)
+        self.pairs = np.unique(self.keys[:, 0].astype(np.uint64) << np.uint64(32) | self.keys[:, min(1, self.window - 1)])
+        self.singles = np.unique(self.keys[self.size == 1, 0])
 
     def find(self, codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First words of all matches in texts laid end to end, and the windows matched."""
-        if not self.windows:
+        if not self.items:
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
         place = np.minimum(np.searchsorted(self.vocabulary, codes), len(self.vocabulary) - 1)
         symbols = np.where(self.vocabulary[place] == codes, place + 1, 0).astype(np.uint32)
@@ -82,13 +95,6 @@ def _sortable(codes: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(digits).reshape(len(codes), -1).view(f"S{4 * codes.shape[1]}").ravel() if len(codes) else np.zeros(0, f"S{4 * codes.shape[1]}")
 
 
-def _flat(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes of all words end to end, and where each starts and ends."""
-    size = np.array([len(w) for w in words], np.int64)
-    end = np.cumsum(size)
-    return np.frombuffer(b"".join(words), np.uint8), end - size, end
-
-
 def _mark(broadcast, kept: list[str]):
     """Add one block's matches to those found so far."""
     def run(batches):
@@ -104,7 +110,7 @@ def _mark(broadcast, kept: list[str]):
                 doc = np.searchsorted(bounds, at, "right") - 1
                 found = [[(m["start"], m["words"], m["item"]) for m in row] for row in before[i:j]]
                 for d, first, w in zip(doc, at - bounds[doc], window):
-                    found[d] += [(int(first), int(known.size[w]), name) for name in known.items[w]]
+                    found[d].append((int(first), int(known.size[w]), known.items[w]))
                 for row, n in zip(found, np.diff(bounds)):
                     first, size = np.array([m[:2] for m in row], np.int64).reshape(-1, 2).T
                     hit = int(text.union_mask(int(n), first, first + size).sum()) if row else 0
@@ -118,17 +124,6 @@ MATCHES = pa.list_(pa.struct([("start", pa.int32()), ("words", pa.int32()), ("it
 FOUND = "n_words long, n_hit long, matches array<struct<start:int,words:int,item:string>>"
 
 
-def _blocks(benchmark: DataFrame, size: int):
-    block, held = [], 0
-    for name, item in benchmark.toLocalIterator():
-        block.append((name, item))
-        held += len(item or "")
-        if held >= size:
-            yield block
-            block, held = [], 0
-    yield block
-
-
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, carry: list[str] | None = None,
                    text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", block: int = BLOCK) -> DataFrame:
     """Passages of benchmark items in each document.
@@ -142,14 +137,19 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     """
     carry = docs.columns if carry is None else carry
     found = docs.select(*carry, F.col(text_col).alias("bench_text"), F.expr("array()").cast("array<struct<start:int,words:int,item:string>>").alias("matches"))
-    items = benchmark.select(F.coalesce(F.col(item_col).cast("string"), F.lit("")), item_text_col)
+    spark = docs.sparkSession
+    scratch = Scratch(spark, "benchmark")
+    items = benchmark.select(F.coalesce(F.col(item_col).cast("string"), F.lit("")).alias("item"), F.col(item_text_col).alias("text"))
+    windows = scratch.keep(items.mapInArrow(_cut(window), "item string, words binary").distinct(), "windows")
+    blocks = max(1, math.ceil(windows.count() / block))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in found.select(*carry).schema)
-    blocks = _blocks(items, block)
-    part = next(blocks)
-    while part is not None:
-        following = next(blocks, None)
-        kept = [*carry] if following is None else [*carry, "bench_text"]
-        found = found.mapInArrow(_mark(docs.sparkSession.sparkContext.broadcast(Suffixes(part, window)), kept),
-                                 f"{schema}, {'' if following is None else 'bench_text string, '}{FOUND}")
-        part = following
-    return found
+    for k in range(blocks):
+        own = windows.where(F.pmod(F.xxhash64("item", "words"), F.lit(blocks)) == k).toArrow()
+        codes = text.texts(own.column("words"))[0].view(np.uint64).reshape(-1, window)
+        known = spark.sparkContext.broadcast(Suffixes(own.column("item").to_pylist(), codes))
+        if k == blocks - 1:
+            return found.mapInArrow(_mark(known, carry), f"{schema}, {FOUND}")
+        found = scratch.keep(found.mapInArrow(_mark(known, [*carry, "bench_text"]), f"{schema}, bench_text string, {FOUND}"), f"block{k}")
+        known.unpersist()
+        if k:
+            scratch.drop(f"block{k - 1}")
