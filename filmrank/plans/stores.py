@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from filmrank import schemas
+from filmrank.operators.ownership import USER_TABLES, without_users
 from filmrank.operators.profile import profile_tables
 from filmrank.operators.tags import movie_tags
 from filmrank.plans import ingest, sql_text
@@ -104,6 +105,34 @@ def store_update_job(spark: SparkSession, folder: str | Store, store: str | Stor
     return merge_uploads(spark, load(spark, folder, "upload_lines"), folder, Store.of(store or work_dir(spark, "update")))
 
 
+def remove_users(spark: SparkSession, users: DataFrame, folder: str | Store, store: str | Store | None = None) -> DataFrame:
+    """Write the tables of ``folder`` to ``store`` without the rows of ``users`` (uid), and count what went.
+
+    Returns ``(table_name, removed, kept)`` for each table that holds rows of users, see
+    :func:`filmrank.operators.ownership.owners`.  Each write replaces the table that was there.
+
+    ``store`` may be ``folder`` itself.  A table is then first written to the work folder without
+    those rows, so a run that dies while it replaces the table loses nothing.  Lists and
+    indexes that were made from the tables are replaced when their jobs run next.
+    """
+    source, store = Store.of(folder), Store.of(store or work_dir(spark, "removal"))
+    staged, counts = Store(work_dir(spark, "kept")), []
+    users = users.select("uid").distinct().persist()
+    for name in USER_TABLES:
+        before = source.read(spark, name).count()  # also checks the declared columns
+        # all columns, so that tables which uploads were merged into keep their partitions
+        kept = without_users(spark.read.format(source.format).options(**source.read_options).load(source.location(name)), name, users)
+        if store.location(name) == source.location(name):
+            staged.write(kept, name)
+            kept = spark.read.schema(kept.schema).parquet(staged.location(name))
+        writer = kept.write.mode("overwrite").format(store.format).options(**store.write_options)
+        (writer.partitionBy("upload") if "upload" in kept.columns else writer).save(store.location(name))
+        after = store.read(spark, name).count()
+        counts.append((name, before - after, after))
+    users.unpersist()
+    return spark.createDataFrame(counts, "table_name string, removed bigint, kept bigint")
+
+
 # Result SQL (DuckDB, views named as the stored tables) stating what the
 # jobs above return.
 def _profile_sql(table: str, column: T.StructField) -> str:
