@@ -5,20 +5,25 @@ from __future__ import annotations
 from filmrank.operators.blocks import id_product
 
 
-def shuffled(df) -> int:
-    """Bytes that the exchanges of a query write when its rows are made."""
+def measured(df, operator: str, metric: str) -> int:
+    """Sum of a metric over all operators of a kind, after making a query's rows."""
     plan = df._jdf.queryExecution()
     plan.toRdd().count()
 
-    def size(node) -> int:
+    def total(node) -> int:
         kind = node.getClass().getSimpleName()
         if kind == "AdaptiveSparkPlanExec":
-            return size(node.executedPlan())
+            return total(node.executedPlan())
         if kind.endswith("QueryStageExec"):
-            return size(node.plan())
-        own = node.metrics().apply("dataSize").value() if kind == "ShuffleExchangeExec" else 0
-        return own + sum(size(node.children().apply(i)) for i in range(node.children().size()))
-    return size(plan.executedPlan())
+            return total(node.plan())
+        own = node.metrics().apply(metric).value() if kind.endswith(operator) else 0
+        return own + sum(total(node.children().apply(i)) for i in range(node.children().size()))
+    return total(plan.executedPlan())
+
+
+def shuffled(df) -> int:
+    """Bytes that the exchanges of a query write."""
+    return measured(df, "ShuffleExchangeExec", "dataSize")
 
 
 def test_id_products_shuffle_in_proportion_to_the_ids(spark):

@@ -11,6 +11,7 @@ import pytest
 from filmrank.operators import search
 from filmrank.plans.search import catalogue_search_job
 from tests.conftest import rows_of
+from tests.test_pairs import measured
 
 
 def scores_of_all(documents: dict, phrase: str) -> list:
@@ -41,6 +42,15 @@ def test_matches_equal_scores_of_all_documents(spark, k):
     assert found == {p: [(i + 1, *m) for i, m in enumerate(scores_of_all(documents, p)[:k])] for p in phrases - {"absent"}}
 
 
+def test_documents_that_share_a_frequent_word_are_not_joined(spark):
+    """Equal documents, so that none can be left out by what its words weigh."""
+    documents = spark.range(3000).selectExpr("id AS mid", "'a film about time' AS text")
+    phrases = spark.range(60).selectExpr("concat('about time ', id) AS phrase")
+    found = search.best_matches(search.word_index(documents), phrases)
+    assert measured(found, "JoinExec", "numOutputRows") < 3000 * 60
+    assert {(r.rank, r.mid) for r in found.collect()} == {(i + 1, i) for i in range(10)} and found.count() == 600
+
+
 def test_words_of_any_script(spark):
     rows = spark.createDataFrame([(1, "L'Été -- ÉTÉ_2", "नमस्ते|x"), (2, None, ""), (3, "one", "two")], "mid long, name string, tags string")
     found = Counter((r.word, r.mid, r.tf) for r in search.word_index(rows).collect())
