@@ -183,8 +183,8 @@ def start_per_event_job(stream: DataFrame, store: sr.StreamStore, ratings: DataF
         try:
             earlier = sr.read_history(spark, store).where(F.col("batch_id") < batch_id).drop("batch_id")
             users = current.select("uid").distinct()
-            lists = score_events(current, earlier, sr.rows_for_keys(stored_recent, users, "uid"),
-                                 sr.rows_for_keys(stored_seen, users, "uid"),
+            lists = score_events(current, earlier, sr.stored_for_users(stored_recent, users),
+                                 sr.stored_for_users(stored_seen, users),
                                  sr.edges_for_movies(edges, current.select("mid")), k, n)
             lists.write.mode("overwrite").parquet(f"{store.folder}/event_recs/batch_id={batch_id}")
         finally:
