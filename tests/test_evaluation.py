@@ -5,9 +5,12 @@ from __future__ import annotations
 import math
 import random
 from collections import defaultdict
+from fractions import Fraction
 
+import numpy as np
 import pytest
 
+from filmrank.operators import co_rating
 from filmrank.operators.backtest import list_quality, quality_summary
 from filmrank.operators.co_rating import co_rated_neighbours
 from filmrank.plans import evaluation, offline
@@ -45,6 +48,15 @@ def test_nearly_equal_cosines_keep_their_order(spark, monkeypatch):
     assert [r.sim_mid for r in ranked] == [m for _, m in exact]
 
 
+def test_only_the_nearest_leave_a_task(spark):
+    ratings = spark.createDataFrame([(u, m, 30 - m // 2) for m in range(40) for u in range(30 - m // 2)], "uid long, mid long, raters long")
+    assert co_rating.shared_raters(ratings, 3).groupBy("one").count().where("count = 3").count() == 40
+    n = 2_000_000_011
+    common, raters = np.array([5, 1_999_999_998, 1_999_999_999, 5]), np.array([7, n - 2, n, 7])
+    exact = sorted(range(4), key=lambda i: (-Fraction(int(common[i]) ** 2, int(raters[i])), -i))
+    assert list(co_rating._best(common, raters, np.array([9, 8, 7, 6]), 3)) == exact[:3]
+
+
 def test_written_lists_hold_the_neighbours(spark, small, tmp_path):
     ranked = offline.co_rating_recs_job(spark, small, str(tmp_path))
     lists = {r.mid: [e.mid for e in r.recs] for r in spark.read.parquet(f"{tmp_path}/movie_recs").collect()}
