@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from filmrank.operators.blocks import id_product, top_products
+from filmrank.operators import similarity
+from filmrank.operators.blocks import cosine_lists, id_product, top_products
+from filmrank.operators.similarity import item_similarities, neighbour_lists
 
 
 def measured(df, operator: str, metric: str) -> int:
@@ -56,3 +62,24 @@ def test_scored_vectors_shuffle_in_proportion_to_their_number(spark):
     assert shuffled(products(1600, 8)) < 5 * shuffled(products(400, 8))
     best = [{r.uid: round(r.score, 9) for r in products(700, size).groupBy("uid").agg(F.max("score").alias("score")).collect()} for size in (8, 10_000)]
     assert best[0] == best[1] and len(best[0]) == 700
+
+
+@pytest.mark.parametrize("block_rows", [2048, 9])
+def test_lists_are_made_whole_and_in_order(spark, block_rows):
+    draw = np.random.default_rng(3)
+    vectors = [(int(i), draw.integers(-2, 3, 3).astype(float).tolist()) for i in range(80)] + [(5, [1.0, 0.0, 0.0])]
+    factors = spark.createDataFrame(vectors, "mid long, features array<double>")
+    lists = cosine_lists(factors, 0.6, block_rows=block_rows)
+    wanted = {r.mid: r.recs for r in neighbour_lists(item_similarities(factors, 0.6)).collect()}
+    found = lists.collect()
+    assert [r.mid for r in found] == sorted(wanted)
+    for r in found:
+        assert Counter((e.mid, round(e.score, 9)) for e in r.recs) == Counter((e.mid, round(e.score, 9)) for e in wanted[r.mid])
+        assert all((-a.score, a.mid) <= (-b.score, b.mid) for a, b in zip(r.recs, r.recs[1:]))
+
+
+def test_no_pair_of_similar_movies_is_shuffled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(similarity, "item_similarities", None)
+    factors = spark.createDataFrame([(i, [1.0, i / 9]) for i in range(9)], "mid long, features array<double>")
+    similarity.write_similar_movies(factors, str(tmp_path / "lists"))
+    assert spark.read.parquet(str(tmp_path / "lists")).selectExpr("sum(size(recs))").first()[0] == 72
